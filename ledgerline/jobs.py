@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import processing_date
 from ledgerline.operators import profile as prof
+from ledgerline.operators.contract import VALIDATED_STAGING_SQL as _V
 from ledgerline.operators.contract import validate_contract as _validate
+from ledgerline.operators.curate import GOLD_OF_ALL_DAYS_SQL as _GOLD
+from ledgerline.operators.curate import VALID_ROWS_SQL as _VALID
 from ledgerline.operators.curate import dead_letters
 from ledgerline.plans import feed_reports, gold_reports, staging_reports
 from ledgerline.plans.curation import curate_all_days as _curate_all_days
@@ -329,3 +332,117 @@ def profile_numeric_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_temporal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.profile_sale_timestamps(read_table(spark, tables_dir, BUENOS_AIRES_TABLE))
+
+
+# Streams -------------------------------------------------------------------------------------
+
+
+def _stream_path(tables_dir: str, name: str) -> str:
+    """Path a file stream can watch for a table: a one-character glob matches the table
+    whether it is stored as one Parquet file or as a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _run_to_end(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def stream_ingest_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every landing file as it arrives (broken lines quarantined); returns the layer."""
+    from ledgerline.streaming.staging import read_feed_streams, start_staging_stream
+
+    root = new_run_dir(spark, "stream-staging")
+    streams = read_feed_streams(
+        spark,
+        _stream_path(tables_dir, SANTIAGO_TABLE),
+        _stream_path(tables_dir, BUENOS_AIRES_TABLE),
+        _stream_path(tables_dir, LIMA_TABLE),
+    )
+    _run_to_end(start_staging_stream(*streams, root=root, checkpoint_root=f"{root}/_checkpoints"))
+    return read_layer(spark, root, STAGING_DIR)
+
+
+def stream_curate_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate staged rows as they stream in; returns gold once every row has arrived."""
+    from ledgerline.streaming.curation import current_gold, read_staged_stream, start_curation_stream
+
+    root = new_run_dir(spark, "stream-gold")
+    staged = read_staged_stream(spark, _stream_path(tables_dir, STAGING_HISTORY_TABLE))
+    _run_to_end(start_curation_stream(staged, _rates(spark, tables_dir), root, f"{root}/_checkpoints"))
+    return current_gold(spark, root)
+
+
+def stream_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running dead-letter counts per day and reason; returns them once all rows arrived."""
+    from ledgerline.streaming.curation import current_rejection_counts, read_staged_stream, start_rejection_count_stream
+
+    root = new_run_dir(spark, "stream-rejections")
+    staged = read_staged_stream(spark, _stream_path(tables_dir, STAGING_HISTORY_TABLE))
+    _run_to_end([start_rejection_count_stream(staged, root, f"{root}/_checkpoints")])
+    return current_rejection_counts(spark, root)
+
+
+class BackfillStopped(RuntimeError):
+    """Raised by the restart drill to stop a backfill part-way."""
+
+
+def resume_backfill_after_stop(spark: SparkSession, tables_dir: str, stop_at: int = 4) -> DataFrame:
+    """Restart drill: stop a backfill inside its ``stop_at``-th day, then start it again.
+
+    The stop comes after that day's staging partition was written and before it was
+    curated, leaving a half-done day. The restarted backfill skips the days recorded as
+    finished and redoes the interrupted one from a clean partition; the returned gold
+    must equal an uninterrupted backfill.
+    """
+    root = new_run_dir(spark, "backfill-drill")
+    feeds = _feeds(spark, tables_dir)
+    rates = _rates(spark, tables_dir)
+    started: list[str] = []
+
+    def stop_inside_day(day: str) -> None:
+        started.append(day)
+        if len(started) == stop_at:
+            _ingest(feeds.for_day(day), root, day, lenient=True)
+            raise BackfillStopped(f"stopped while running {day}")
+
+    try:
+        _backfill(spark, feeds, rates, root, on_day_start=stop_inside_day)
+    except BackfillStopped:
+        pass
+    return _backfill(spark, feeds, rates, root)
+
+
+# Reference SQL (DuckDB) of the day-level jobs above at their default days, over the
+# tables registered under their names; used to test the jobs.
+
+VALIDATE_CONTRACT_SQL = f"""
+SELECT id_transaccion, ciudad, monto_original, moneda_origen, fecha_transaccion, ingestado_at, proc_date,
+       valido, motivo_rechazo
+FROM ({_V}) WHERE proc_date = '{STAGED_DAY}'
+"""
+
+CURATE_TO_GOLD_SQL = f"""
+SELECT id_transaccion, ciudad, monto_usd, fecha_compras FROM ({_GOLD}) WHERE proc_date = '{STAGED_DAY}'
+"""
+
+CURATE_WITHOUT_DEDUP_SQL = f"""
+SELECT v.id_transaccion, v.ciudad, CAST(printf('%.3f', v._amount * r.factor_usd) AS DOUBLE) AS monto_usd,
+       v.fecha_transaccion AS fecha_compras
+FROM ({_VALID}) v
+JOIN (SELECT codigo_moneda, min(factor_usd) AS factor_usd FROM tipo_cambio GROUP BY 1) r
+  ON v.moneda_origen = r.codigo_moneda
+WHERE v.proc_date = '{STAGED_DAY}'
+"""
+
+CURATE_ALL_DAYS_SQL = _GOLD
+
+SCAN_FX_RATES_SQL = """
+SELECT codigo_moneda, min(factor_usd) AS factor_usd FROM tipo_cambio GROUP BY codigo_moneda
+"""
+
+SCAN_LIMA_PARQUET_SQL = f"""
+SELECT file_name, transaction_id, city, local_value, sales_date FROM lima_parquet WHERE proc_date = '{LANDING_DAY}'
+"""

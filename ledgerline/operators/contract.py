@@ -74,3 +74,33 @@ def validate_contract(staged: DataFrame, reject_non_finite: bool = False) -> Dat
     """Staged rows with their verdict: the input columns plus ``valido`` and ``motivo_rechazo``."""
     cols = staged.columns
     return annotate_contract(staged, reject_non_finite).select(*cols, "valido", "motivo_rechazo")
+
+
+# Reference SQL (DuckDB) of the contract over ``psa_history``: the staged columns plus
+# ``_amount`` (parsed amount), ``valido`` and ``motivo_rechazo``. An independent
+# formulation used to test the DataFrame version.
+VALIDATED_STAGING_SQL = r"""
+SELECT id_transaccion, ciudad, monto_original, moneda_origen, fecha_transaccion, ingestado_at, proc_date,
+       _amount, _numeric,
+       NULLIF(concat_ws(' o ', _r1, _r2), '') AS motivo_rechazo,
+       (_r1 IS NULL AND _r2 IS NULL) AS valido
+FROM (
+  SELECT *,
+         CASE WHEN NOT _numeric THEN 'Monto no corresponde a un formato numerico valido (float/int)'
+              WHEN _amount <= 0 THEN 'monto menor a cero' END AS _r1,
+         CASE WHEN ciudad IS NULL OR ciudad NOT IN ('Santiago', 'Lima', 'Buenos Aires')
+              THEN 'Ciudad no autorizada en contrato regional' END AS _r2
+  FROM (
+    SELECT *, CASE WHEN _numeric THEN TRY_CAST(replace(_t, '_', '') AS DOUBLE) END AS _amount
+    FROM (
+      SELECT *, coalesce(regexp_full_match(_t,
+               '[+-]?(?:(?i:nan|inf|infinity)|(?:[0-9](?:_?[0-9])*(?:\.(?:[0-9](?:_?[0-9])*)?)?|\.[0-9](?:_?[0-9])*)(?:[eE][+-]?[0-9](?:_?[0-9])*)?)'),
+               false) AS _numeric
+      FROM (
+        SELECT *, regexp_replace(monto_original, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS _t
+        FROM psa_history
+      )
+    )
+  )
+)
+"""

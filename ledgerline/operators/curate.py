@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import round_half_even_3
 from ledgerline.functions.text import stringify
-from ledgerline.operators.contract import AMOUNT_COL, annotate_contract
+from ledgerline.operators.contract import AMOUNT_COL, VALIDATED_STAGING_SQL, annotate_contract
 from ledgerline.operators.joins import broadcast_if_bounded
 from ledgerline.schemas import STAGING_COLUMNS
 
@@ -141,3 +141,36 @@ def dead_letters(staged: DataFrame, keep: Sequence[str] = (), reject_non_finite:
         "motivo_rechazo",
         *keep,
     )
+
+
+# Reference SQL (DuckDB): valid rows with text fields (null as 'None') and the parsed amount.
+VALID_ROWS_SQL = f"""
+SELECT proc_date,
+       coalesce(id_transaccion, 'None') AS id_transaccion,
+       coalesce(ciudad, 'None') AS ciudad,
+       coalesce(moneda_origen, 'None') AS moneda_origen,
+       coalesce(fecha_transaccion, 'None') AS fecha_transaccion,
+       _amount
+FROM ({VALIDATED_STAGING_SQL}) WHERE valido
+"""
+
+# Reference SQL (DuckDB): the survivor of every (day, id) with its rate lookup.
+SURVIVORS_PRICED_SQL = f"""
+SELECT v.*, r.factor_usd,
+       CAST(printf('%.3f', v._amount * r.factor_usd) AS DOUBLE) AS monto_usd
+FROM (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY proc_date, id_transaccion
+                                 ORDER BY fecha_transaccion, moneda_origen, ciudad, _amount) AS _rn
+    FROM ({VALID_ROWS_SQL})
+  ) WHERE _rn = 1
+) v
+LEFT JOIN (SELECT codigo_moneda, min(factor_usd) AS factor_usd FROM tipo_cambio GROUP BY 1) r
+  ON v.moneda_origen = r.codigo_moneda
+"""
+
+# Reference SQL (DuckDB): gold of every staged day, each day curated on its own.
+GOLD_OF_ALL_DAYS_SQL = f"""
+SELECT id_transaccion, ciudad, monto_usd, fecha_transaccion AS fecha_compras, proc_date
+FROM ({SURVIVORS_PRICED_SQL})
+"""

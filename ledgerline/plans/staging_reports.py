@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.amounts import amount_is_numeric, parse_amount
 from ledgerline.functions.text import stringify
 from ledgerline.operators.contract import AMOUNT_COL, annotate_contract, city_ok
+from ledgerline.operators.contract import VALIDATED_STAGING_SQL as _V
+from ledgerline.operators.curate import VALID_ROWS_SQL as _VALID
 from ledgerline.operators.curate import keep_first_per_id, valid_rows
 from ledgerline.operators.joins import broadcast_if_bounded
 from ledgerline.schemas import ALLOWED_CITIES, HOME_CITY
@@ -288,3 +290,77 @@ def staging_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         F.sum("n_new").cast("bigint").alias("new_rows"),
         F.max(F.col("n_old") != F.col("n_new")).alias("changed"),
     )
+
+
+# Reference SQL (DuckDB) of the reports above, over the table ``psa_history`` (and
+# ``tipo_cambio``), written independently of the DataFrame code to test it.
+
+REJECTION_REASON_COUNTS_SQL = f"""
+SELECT proc_date, motivo_rechazo, count(*) AS rejected_rows
+FROM ({_V}) WHERE NOT valido GROUP BY proc_date, motivo_rechazo
+"""
+
+DAILY_RECONCILIATION_SQL = f"""
+SELECT a.proc_date, a.staged, a.valid, a.rejected, coalesce(g.gold, 0) AS gold,
+       a.valid - coalesce(g.gold, 0) AS dropped_duplicates
+FROM (SELECT proc_date, count(*) AS staged, count(*) FILTER (WHERE valido) AS valid,
+             count(*) FILTER (WHERE NOT valido) AS rejected
+      FROM ({_V}) GROUP BY proc_date) a
+LEFT JOIN (SELECT proc_date, count(DISTINCT id_transaccion) AS gold FROM ({_VALID}) GROUP BY proc_date) g
+  ON a.proc_date = g.proc_date
+"""
+
+DUPLICATE_IDS_REPORT_SQL = f"""
+SELECT proc_date, id_transaccion, count(*) AS valid_rows, count(DISTINCT _amount) AS distinct_amounts
+FROM ({_VALID}) GROUP BY proc_date, id_transaccion HAVING count(*) >= 2
+"""
+
+STAGING_COUNTS_BY_DAY_SQL = """
+SELECT proc_date, moneda_origen, count(*) AS rows, count(DISTINCT id_transaccion) AS distinct_ids,
+       min(ingestado_at) AS first_ingested, max(ingestado_at) AS last_ingested
+FROM psa_history GROUP BY proc_date, moneda_origen
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT proc_date, moneda_origen, lag_days, count(*) AS late_rows
+FROM (SELECT proc_date, moneda_origen,
+             CAST(date_diff('day', TRY_CAST(substr(fecha_transaccion, 1, 10) AS DATE), CAST(proc_date AS DATE)) AS INTEGER) AS lag_days
+      FROM psa_history
+      WHERE regexp_full_match(substr(fecha_transaccion, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+WHERE lag_days >= 2
+GROUP BY proc_date, moneda_origen, lag_days
+"""
+
+AMOUNT_PARSE_FAILURES_SQL = f"""
+SELECT moneda_origen, monto_original, count(*) AS rows,
+       count(*) FILTER (WHERE ciudad IS NULL OR ciudad NOT IN ('Santiago', 'Lima', 'Buenos Aires')) AS also_bad_city
+FROM ({_V}) WHERE NOT _numeric GROUP BY moneda_origen, monto_original
+"""
+
+CITY_SPELLING_REPORT_SQL = """
+SELECT moneda_origen, ciudad, count(*) AS rejected_rows,
+       coalesce(lower(regexp_replace(ciudad, '^\\s+|\\s+$', '', 'g')) IN ('santiago', 'lima', 'buenos aires'), false) AS fixable
+FROM psa_history
+WHERE ciudad IS NULL OR ciudad NOT IN ('Santiago', 'Lima', 'Buenos Aires')
+GROUP BY moneda_origen, ciudad
+"""
+
+CROSS_CITY_ROWS_SQL = f"""
+SELECT proc_date, moneda_origen, ciudad, count(*) AS valid_rows
+FROM ({_V})
+WHERE valido AND ciudad <> coalesce(CASE moneda_origen WHEN 'CLP' THEN 'Santiago' WHEN 'PEN' THEN 'Lima'
+                                                     WHEN 'ARS' THEN 'Buenos Aires' END, '')
+GROUP BY proc_date, moneda_origen, ciudad
+"""
+
+MISSING_RATE_CHECK_SQL = f"""
+SELECT proc_date, moneda_origen, count(*) AS valid_rows,
+       moneda_origen IN (SELECT codigo_moneda FROM tipo_cambio) AS has_rate
+FROM ({_V}) WHERE valido GROUP BY proc_date, moneda_origen
+"""
+
+FX_RATE_CHECK_SQL = """
+SELECT codigo_moneda, count(*) AS rows, count(DISTINCT factor_usd) AS distinct_factors,
+       count(DISTINCT factor_usd) > 1 AS conflicting, coalesce(bool_or(factor_usd <= 0), false) AS non_positive
+FROM tipo_cambio GROUP BY codigo_moneda
+"""
