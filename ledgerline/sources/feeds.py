@@ -79,22 +79,28 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def json_total_text(value: Column) -> Column:
+# A top-level JSON number given for the amount key, as written on the line.
+_TOTAL_NUMBER = '[{,]\\s*"total"\\s*:\\s*(-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\\s*[,}]'
+
+
+def json_total_text(value: Column, line: Column) -> Column:
     """Text of the mixed-type amount, spelt as Python's ``str`` of the decoded value.
 
-    Strings keep their decoded text, ``true`` becomes ``True``, null becomes ``None``,
-    integers keep their digits and other numbers take Python's float spelling.
+    Strings keep their decoded text, ``true`` becomes ``True``, null becomes ``None``. A
+    number written with a point or an exponent is a float to Python (``61685.00`` gives
+    ``61685.0``) and takes Python's float spelling; other numbers keep their digits.
     """
     t = F.schema_of_variant(value)
-    as_text = F.variant_get(value, "$", "string")
-    is_integer = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike("^DECIMAL\\([0-9]+,0\\)$")
+    token = F.regexp_extract(line, _TOTAL_NUMBER, 1)
+    is_float = token.rlike("[.eE]") | (token == F.lit("")) & ~t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+    as_integer = F.coalesce(F.when(token != F.lit(""), token.try_cast("decimal(38,0)").cast("string")), F.variant_get(value, "$", "string"))
     return (
         F.when(F.is_variant_null(value), F.lit("None"))
         .when(t == F.lit("BOOLEAN"), F.when(F.variant_get(value, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(t == F.lit("STRING"), as_text)
-        .when(is_integer, as_text)
+        .when(t == F.lit("STRING"), F.variant_get(value, "$", "string"))
         .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(value))
-        .otherwise(python_float_text(F.variant_get(value, "$", "double")))
+        .when(is_float, python_float_text(F.variant_get(value, "$", "double")))
+        .otherwise(as_integer)
     )
 
 
@@ -126,7 +132,7 @@ def parse_buenos_aires_lines(lines: DataFrame) -> DataFrame:
         *keep,
         F.variant_get(j["tx_id"], "$", "string").alias("tx_id"),
         F.variant_get(j["sucursal"], "$", "string").alias("sucursal"),
-        json_total_text(j["total"]).alias("total"),
+        json_total_text(j["total"], F.col("line")).alias("total"),
         F.variant_get(j["timestamp"], "$", "string").alias("timestamp"),
         F.col("line"),
         problem.alias("problem"),
@@ -134,16 +140,19 @@ def parse_buenos_aires_lines(lines: DataFrame) -> DataFrame:
 
 
 def require_well_formed(parsed: DataFrame, feed: str) -> DataFrame:
-    """Fail the job on the first structurally broken line; drop the helper columns.
+    """Fail the job on a structurally broken line; drop the helper columns.
 
-    The check is a filter, so it runs whatever columns a later step keeps.
+    The check is a filter, so it runs whatever columns a later step keeps (a count
+    included). Its condition holds the always-true ``spark_partition_id() >= 0``, which
+    makes it non-deterministic: the optimizer then keeps it where it is instead of
+    pushing it below joins or filters upstream, where it would meet lines that the
+    caller meant to remove first.
     """
-    where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string")) if "line_no" in parsed.columns else F.col("file_name")
-    guard = F.when(
-        F.col("problem").isNotNull(),
-        F.raise_error(F.concat(F.lit(f"broken {feed} line ("), F.col("problem"), F.lit(") at "), where)),
-    ).otherwise(F.lit(True))
-    return parsed.filter(guard.cast("boolean")).drop("problem", "line")
+    where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+    failure = F.raise_error(F.concat(F.lit(f"broken {feed} line ("), F.col("problem"), F.lit(") at "), where))
+    pinned = F.spark_partition_id() >= F.lit(0)
+    guard = F.when(F.col("problem").isNotNull() & pinned, failure).otherwise(F.lit(True)).cast("boolean")
+    return parsed.filter(guard).drop("problem", "line")
 
 
 def usable_lines(parsed: DataFrame) -> DataFrame:
