@@ -177,7 +177,8 @@ def amount_text_parse(staged: DataFrame) -> DataFrame:
         "monto_original",
         numeric.alias("numeric"),
         amount.alias("amount"),
-        F.when(numeric, F.coalesce(amount > F.lit(0.0), F.lit(False))).alias("positive"),
+        # Spark orders NaN above every number, so NaN is excluded explicitly.
+        F.when(numeric, ~F.isnan(amount) & (amount > F.lit(0.0))).alias("positive"),
         "rows",
     )
 
