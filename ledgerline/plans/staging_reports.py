@@ -123,14 +123,22 @@ def distinct_ids_approx(staged: DataFrame, rsd: float = DISTINCT_IDS_RSD) -> Dat
 
 
 def heavy_hitter_ids(staged: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Ids (null read as ``None``) holding at least ``share`` of all staged rows.
-
-    Counts per id are exact (partial aggregation collapses a hot id per map task); the
-    total row count is a scalar subquery, so nothing is joined or collected.
+    """Ids (null read as ``None``) holding at least ``share`` of all staged rows, with exact
+    row counts.
+
+    Candidates come from a frequent-items summary (Karp, Schenker and Papadimitriou)
+    at a quarter of the share: every map task keeps at most ``4 / share`` counters and the
+    merged summary lists every id above that support, so the candidate list has a proven
+    bound and can be broadcast. Only candidate rows are then counted exactly; the total is
+    a scalar subquery. No shuffle ever carries one row per distinct id.
     """
-    total = staged.select(F.count(F.lit(1))).scalar()
+    ids = staged.select(stringify("id_transaccion").alias("id_transaccion"))
+    summary = ids.stat.freqItems(["id_transaccion"], share / 4)
+    candidates = summary.select(F.explode("id_transaccion_freqItems").alias("id_transaccion"))
+    total = ids.select(F.count(F.lit(1))).scalar()
     return (
-        staged.groupBy(stringify("id_transaccion").alias("id_transaccion"))
+        ids.join(F.broadcast(candidates), "id_transaccion", "left_semi")
+        .groupBy("id_transaccion")
         .agg(F.count(F.lit(1)).alias("rows_est"))
         .filter(F.col("rows_est") >= total * F.lit(share))
     )
