@@ -90,6 +90,10 @@ def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_reports.rejection_reason_counts(_staged(spark, tables_dir))
 
 
+def rejection_rate_by_feed_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging_reports.rejection_rate_by_feed_day(_staged(spark, tables_dir))
+
+
 def daily_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_reports.daily_reconciliation(_staged(spark, tables_dir))
 

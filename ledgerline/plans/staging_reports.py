@@ -373,3 +373,24 @@ SELECT codigo_moneda, count(*) AS rows, count(DISTINCT factor_usd) AS distinct_f
        count(DISTINCT factor_usd) > 1 AS conflicting, coalesce(bool_or(factor_usd <= 0), false) AS non_positive
 FROM tipo_cambio GROUP BY codigo_moneda
 """
+
+
+def rejection_rate_by_feed_day(staged: DataFrame) -> DataFrame:
+    """Per staged day and currency (i.e. feed): staged rows, rejected rows and the rejected
+    share, the headline data-quality figure of each feed."""
+    annotated = annotate_contract(staged)
+    return (
+        annotated.groupBy("proc_date", "moneda_origen")
+        .agg(
+            F.count(F.lit(1)).alias("staged"),
+            F.count(F.when(~F.col("valido"), F.lit(1))).alias("rejected"),
+        )
+        .withColumn("rejected_share", F.col("rejected") / F.col("staged"))
+    )
+
+
+REJECTION_RATE_BY_FEED_DAY_SQL = f"""
+SELECT proc_date, moneda_origen, count(*) AS staged, count(*) FILTER (WHERE NOT valido) AS rejected,
+       count(*) FILTER (WHERE NOT valido) / count(*) AS rejected_share
+FROM ({_V}) GROUP BY proc_date, moneda_origen
+"""
