@@ -119,4 +119,5 @@ def backfill_daily_loads(
         else:
             _record(spark, root, day, SUCCEEDED, None)
     succeeded = run_records(spark, root).filter(F.col("status") == SUCCEEDED).select("proc_date")
-    return read_layer(spark, root, GOLD_DIR).join(succeeded, "proc_date", "left_semi")
+    gold = read_layer(spark, root, GOLD_DIR)
+    return gold.join(succeeded, "proc_date", "left_semi").select(*gold.columns)

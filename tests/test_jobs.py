@@ -136,7 +136,7 @@ def test_dead_letters_are_utf8_json_lines_with_nulls(spark, sf001):
 
 def test_backfill_and_resume_give_the_same_gold(spark, sf001):
     full = rows_of_spark(jobs.backfill_daily_loads(spark, sf001))
-    days = {r[0] for r in full}
+    days = {r[4] for r in full}
     assert BROKEN not in days and len(days) == 13
     resumed = rows_of_spark(jobs.resume_backfill_after_stop(spark, sf001))
     assert_same_rows(resumed, full, label="resumed backfill")
