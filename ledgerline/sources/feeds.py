@@ -83,27 +83,36 @@ def json_kind(value: Column) -> Column:
 _TOTAL_NUMBER = '[{,]\\s*"total"\\s*:\\s*(-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\\s*[,}]'
 
 
-def json_total_text(value: Column, line: Column) -> Column:
+def json_total_text(value: Column, value_type: Column, token: Column) -> Column:
     """Text of the mixed-type amount, spelt as Python's ``str`` of the decoded value.
 
+    ``value_type`` is ``schema_of_variant(value)`` and ``token`` the number as written on
+    the line (empty when the value is not a number), both computed once beforehand.
     Strings keep their decoded text, ``true`` becomes ``True``, null becomes ``None``. A
     number written with a point or an exponent is a float to Python (``61685.00`` gives
     ``61685.0``) and takes Python's float spelling; other numbers keep their digits.
     """
-    t = F.schema_of_variant(value)
-    token = F.regexp_extract(line, _TOTAL_NUMBER, 1)
-    is_float = token.rlike("[.eE]") | (token == F.lit("")) & ~t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    as_integer = F.coalesce(F.when(token != F.lit(""), token.try_cast("decimal(38,0)").cast("string")), F.variant_get(value, "$", "string"))
+    is_integer_type = value_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+    is_float = token.rlike("[.eE]") | ((token == F.lit("")) & ~is_integer_type)
+    as_integer = F.coalesce(
+        F.when(token != F.lit(""), token.try_cast("decimal(38,0)").cast("string")),
+        F.variant_get(value, "$", "string"),
+    )
     return (
         F.when(F.is_variant_null(value), F.lit("None"))
-        .when(t == F.lit("BOOLEAN"), F.when(F.variant_get(value, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(t == F.lit("STRING"), F.variant_get(value, "$", "string"))
-        .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(value))
+        .when(value_type == F.lit("BOOLEAN"), F.when(F.variant_get(value, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
+        .when(value_type == F.lit("STRING"), F.variant_get(value, "$", "string"))
+        .when(value_type.startswith("OBJECT") | value_type.startswith("ARRAY"), F.to_json(value))
         .when(is_float, python_float_text(F.variant_get(value, "$", "double")))
         .otherwise(as_integer)
     )
 
 
+def json_number_token(line: Column) -> Column:
+    """The amount as written on the line when it is a JSON number; '' otherwise."""
+    return F.regexp_extract(line, _TOTAL_NUMBER, 1)
+
+
 def parse_json_fields(line: Column) -> dict[str, Column]:
     """Variant-based view of one JSON line: the parsed value and each required key."""
     v = F.try_parse_json(line)
@@ -118,22 +127,34 @@ def parse_buenos_aires_lines(lines: DataFrame) -> DataFrame:
     boolean or null on the wire and becomes text (null as ``None``); the other keys keep
     null as null. Adds ``problem``: ``not_json_object`` for a line that is not one JSON
     object, ``missing_key`` for an object lacking one of the four keys.
+
+    Each line is parsed once into a variant column; the keys are then read from it in a
+    second projection, so the JSON text is not parsed again for every derived field.
     """
-    j = parse_json_fields(F.col("line"))
-    v = j["variant"]
-    is_object = v.isNotNull() & F.ltrim(F.col("line")).startswith("{")
+    keep = [c for c in lines.columns if c != "line"]
+    parsed = lines.select(*keep, "line", F.try_parse_json(F.col("line")).alias("_v"))
+    with_keys = parsed.select(
+        *keep,
+        "line",
+        (F.col("_v").isNotNull() & F.ltrim(F.col("line")).startswith("{")).alias("_object"),
+        *[F.try_variant_get(F.col("_v"), f"$.{k}", "variant").alias(f"_k_{k}") for k in BUENOS_AIRES_KEYS],
+    )
     missing = None
     for k in BUENOS_AIRES_KEYS:
-        cond = j[k].isNull()
+        cond = F.col(f"_k_{k}").isNull()
         missing = cond if missing is None else (missing | cond)
-    problem = F.when(~is_object, F.lit(PROBLEM_NOT_JSON_OBJECT)).when(missing, F.lit(PROBLEM_MISSING_KEY))
-    keep = [c for c in lines.columns if c != "line"]
-    return lines.select(
+    problem = F.when(~F.col("_object"), F.lit(PROBLEM_NOT_JSON_OBJECT)).when(missing, F.lit(PROBLEM_MISSING_KEY))
+    typed = with_keys.select(
+        "*",
+        F.schema_of_variant(F.col("_k_total")).alias("_total_type"),
+        json_number_token(F.col("line")).alias("_total_token"),
+    )
+    return typed.select(
         *keep,
-        F.variant_get(j["tx_id"], "$", "string").alias("tx_id"),
-        F.variant_get(j["sucursal"], "$", "string").alias("sucursal"),
-        json_total_text(j["total"], F.col("line")).alias("total"),
-        F.variant_get(j["timestamp"], "$", "string").alias("timestamp"),
+        F.variant_get(F.col("_k_tx_id"), "$", "string").alias("tx_id"),
+        F.variant_get(F.col("_k_sucursal"), "$", "string").alias("sucursal"),
+        json_total_text(F.col("_k_total"), F.col("_total_type"), F.col("_total_token")).alias("total"),
+        F.variant_get(F.col("_k_timestamp"), "$", "string").alias("timestamp"),
         F.col("line"),
         problem.alias("problem"),
     )
