@@ -39,29 +39,17 @@ def daily_reconciliation(staged: DataFrame) -> DataFrame:
     """Per day: ``staged = gold + rejected + dropped_duplicates``.
 
     ``gold`` is the number of distinct ids (null read as ``None``) among valid rows, i.e.
-    the number of gold rows the curation job writes.
+    the number of gold rows the curation job writes. One scan and one grouped aggregation.
     """
     annotated = annotate_contract(staged)
-    per_day = annotated.groupBy("proc_date").agg(
-        F.count(F.lit(1)).alias("staged"),
-        F.count(F.when(F.col("valido"), F.lit(1))).alias("valid"),
-        F.count(F.when(~F.col("valido"), F.lit(1))).alias("rejected"),
-    )
-    gold = (
-        valid_rows(annotated, keep=("proc_date",))
-        .select("proc_date", "id_transaccion")
-        .distinct()
-        .groupBy("proc_date")
-        .agg(F.count(F.lit(1)).alias("gold"))
-    )
+    valid_id = F.when(F.col("valido"), stringify("id_transaccion"))
     return (
-        per_day.join(gold, "proc_date", "left")
-        .select(
-            "proc_date",
-            "staged",
-            "valid",
-            "rejected",
-            F.coalesce("gold", F.lit(0)).cast("bigint").alias("gold"),
+        annotated.groupBy("proc_date")
+        .agg(
+            F.count(F.lit(1)).alias("staged"),
+            F.count(F.when(F.col("valido"), F.lit(1))).alias("valid"),
+            F.count(F.when(~F.col("valido"), F.lit(1))).alias("rejected"),
+            F.count_distinct(valid_id).alias("gold"),
         )
         .withColumn("dropped_duplicates", F.col("valid") - F.col("gold"))
     )

@@ -286,3 +286,15 @@ def test_quarantine_lists_exactly_the_broken_lines(spark, request, which):
         elif any(k not in obj for k in ("tx_id", "sucursal", "total", "timestamp")):
             expected.append(("buenos_aires", r["proc_date"], r["file_name"], r["line_no"], r["line"], "missing_key"))
     assert_same_rows(rows_of_spark(jobs.quarantine_malformed_lines(spark, folder)), expected, label="quarantine")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    before = rows_of_spark(jobs.profile_temporal(spark, sf001)), rows_of_spark(jobs.late_arrivals(spark, sf001))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        after = rows_of_spark(jobs.profile_temporal(spark, sf001)), rows_of_spark(jobs.late_arrivals(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same_rows(after[0], before[0], label="profile_temporal")
+    assert_same_rows(after[1], before[1], label="late_arrivals")
