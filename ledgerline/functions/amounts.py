@@ -80,6 +80,11 @@ def round_half_even_3(x) -> Column:
     )
 
 
+def convert_usd(amount, factor) -> Column:
+    """US dollars of a local amount: the double product, rounded as :func:`round_half_even_3`."""
+    return round_half_even_3(_col(amount) * _col(factor))
+
+
 def python_float_text(x) -> Column:
     """Spell a double the way Python's ``str(float)`` does.
 

@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import amount_is_numeric, parse_amount
+from ledgerline.functions.text import join_reasons
 from ledgerline.schemas import (
     ALLOWED_CITIES,
     REASON_BAD_CITY,
     REASON_NON_FINITE,
     REASON_NON_POSITIVE,
     REASON_NOT_NUMERIC,
-    REASON_SEPARATOR,
 )
 
 AMOUNT_COL = "monto_num"
@@ -60,14 +60,11 @@ def annotate_contract(staged: DataFrame, reject_non_finite: bool = False) -> Dat
     """
     amount = parse_amount(F.col("monto_original"))
     with_amount = staged.withColumn(AMOUNT_COL, amount)
-    reasons = F.concat_ws(
-        REASON_SEPARATOR,
+    reasons = join_reasons(
         amount_reason(F.col("monto_original"), F.col(AMOUNT_COL), reject_non_finite),
         city_reason(F.col("ciudad")),
     )
-    return with_amount.withColumn(
-        "motivo_rechazo", F.when(reasons != F.lit(""), reasons)
-    ).withColumn("valido", F.col("motivo_rechazo").isNull())
+    return with_amount.withColumn("motivo_rechazo", reasons).withColumn("valido", F.col("motivo_rechazo").isNull())
 
 
 def validate_contract(staged: DataFrame, reject_non_finite: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.amounts import round_half_even_3
+from ledgerline.functions.amounts import convert_usd
 from ledgerline.functions.text import stringify
 from ledgerline.operators.contract import AMOUNT_COL, VALIDATED_STAGING_SQL, annotate_contract
 from ledgerline.operators.joins import broadcast_if_bounded
@@ -84,7 +84,7 @@ def _usd(amount: Column, factor: Column, n_factors: Column, currency: Column) ->
     return (
         F.when(n_factors.isNull() | factor.isNull(), missing)
         .when(n_factors > 1, conflict)
-        .otherwise(round_half_even_3(amount * factor))
+        .otherwise(convert_usd(amount, factor))
         .cast("double")
     )
 

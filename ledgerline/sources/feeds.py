@@ -228,3 +228,12 @@ def read_buenos_aires_files(spark: SparkSession, path: str) -> DataFrame:
 def read_lima_files(spark: SparkSession, path: str) -> DataFrame:
     """Lima Parquet landing files with the files' own column types."""
     return spark.read.parquet(path).select(_file_name().alias("file_name"), "*")
+
+
+def read_inferred(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """A feed file or folder read with column types inferred from the data, for a first
+    look before any schema is declared (``csv`` with a header, ``json`` lines, ``parquet``)."""
+    reader = spark.read
+    if fmt == "csv":
+        reader = reader.option("header", True).option("inferSchema", True).option("escape", '"')
+    return reader.format(fmt).load(path)

@@ -80,3 +80,15 @@ def test_short_csv_line_in_files_fails_the_day(spark):
     rates = spark.createDataFrame([("CLP", "Chile", 0.001)], "codigo_moneda string, pais string, factor_usd double")
     with pytest.raises(Exception, match="broken santiago line"):
         daily_load(spark, LandingFiles(spark, landing), rates, f"{root}/out", DAY, retries=0)
+
+
+def test_command_line_daily_run(spark, scenario):
+    from ledgerline.__main__ import main
+
+    root, landing = scenario
+    out = f"{root}/cli"
+    main(["daily", "--root", out, "--landing", landing, "--rates", f"{root}/tipo_cambio.csv", "--proc_date", DAY])
+    gold = read_partition(spark, out, "gold", DAY).collect()
+    assert sorted(r.id_transaccion for r in gold) == ["BA-551", "LIMA-981", "LIMA-982", "STGO-001", "STGO-002"]
+    with pytest.raises(ValueError):
+        main(["curate", "--root", out, "--rates", f"{root}/tipo_cambio.csv", "--proc_date", "10/06/2026"])
