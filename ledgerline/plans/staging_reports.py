@@ -16,6 +16,7 @@ from ledgerline.operators.contract import AMOUNT_COL, annotate_contract, city_ok
 from ledgerline.operators.contract import VALIDATED_STAGING_SQL as _V
 from ledgerline.operators.curate import VALID_ROWS_SQL as _VALID
 from ledgerline.operators.curate import keep_first_per_id, valid_rows
+from ledgerline.operators.expand import expand_counts
 from ledgerline.operators.joins import broadcast_if_bounded
 from ledgerline.schemas import ALLOWED_CITIES, HOME_CITY
 
@@ -74,7 +75,8 @@ def dropped_duplicates(staged: DataFrame) -> DataFrame:
     Rows are first counted per full tuple (day, id, city, currency, date, amount); the
     survivor tuple of each (day, id) comes from the same counts. Joining on the full tuple
     spreads even the hottest id over many keys, and each tuple's losers are re-expanded
-    from its count, so no group is ever gathered whole into one task.
+    from its count in bounded chunks over many tasks, so no group is ever gathered whole
+    into one task.
     """
     cols = ("proc_date", "id_transaccion", "ciudad", "moneda_origen", "fecha_transaccion", AMOUNT_COL)
     valid = valid_rows(annotate_contract(staged), keep=("proc_date",))
@@ -85,11 +87,12 @@ def dropped_duplicates(staged: DataFrame) -> DataFrame:
         *cols,
         (F.col("n") - F.when(F.col("_survivor"), F.lit(1)).otherwise(F.lit(0))).alias("n_lost"),
     ).filter(F.col("n_lost") > 0)
-    return losers.select(
+    out = losers.select(
         *[c for c in cols if c != AMOUNT_COL],
         F.col(AMOUNT_COL).alias("monto_original"),
-        F.explode(F.sequence(F.lit(1), F.col("n_lost"))).alias("_copy"),
-    ).drop("_copy")
+        "n_lost",
+    )
+    return expand_counts(out, "n_lost")
 
 
 def staging_counts_by_day(staged: DataFrame) -> DataFrame:

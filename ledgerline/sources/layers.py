@@ -17,6 +17,7 @@ nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import (
@@ -74,8 +75,11 @@ def replace_days(df: DataFrame, root: str, layer: str) -> str:
     """
     path = layer_dir(root, layer)
     cols = [f.name for f in LAYER_SCHEMAS[layer].fields] + ["proc_date"]
+    # Range-partition by day and a deterministic row hash: each task writes few days (few
+    # files per day), and a day larger than a task is spread over several tasks.
+    ranged = df.select(*cols).repartitionByRange(F.col("proc_date"), F.xxhash64(*[F.col(c) for c in cols]))
     (
-        _writer(df.select(*cols), layer)
+        _writer(ranged, layer)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("proc_date")
         .save(path)
