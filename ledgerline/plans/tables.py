@@ -77,6 +77,19 @@ class LandingFiles:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def days(self) -> list[str]:
+        """Landing days present under the root (``proc_date=YYYY-MM-DD`` folders), ascending.
+
+        Lists folder names through Hadoop's FileSystem API, so it works on any storage
+        Spark reads, without opening a file.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/proc_date=*")
+        statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+        names = [st.getPath().getName() for st in statuses if st.isDirectory()]
+        return sorted(n.split("=", 1)[1] for n in names if n.startswith("proc_date="))
+
     def for_day(self, day: str) -> ParsedFeeds:
         base = f"{self.root}/proc_date={day}"
         return ParsedFeeds(

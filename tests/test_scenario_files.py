@@ -92,3 +92,14 @@ def test_command_line_daily_run(spark, scenario):
     assert sorted(r.id_transaccion for r in gold) == ["BA-551", "LIMA-981", "LIMA-982", "STGO-001", "STGO-002"]
     with pytest.raises(ValueError):
         main(["curate", "--root", out, "--rates", f"{root}/tipo_cambio.csv", "--proc_date", "10/06/2026"])
+
+
+def test_backfill_over_landing_files(spark, scenario):
+    root, landing = scenario
+    rates = read_rates_csv(spark, f"{root}/tipo_cambio.csv")
+    feeds = LandingFiles(spark, landing)
+    assert feeds.days() == [DAY]
+    from ledgerline.plans.daily import backfill_daily_loads
+
+    gold = backfill_daily_loads(spark, feeds, rates, f"{root}/bf")
+    assert gold.count() == 5 and gold.columns[-1] == "proc_date"
