@@ -89,14 +89,29 @@ def _usd(amount: Column, factor: Column, n_factors: Column, currency: Column) ->
     )
 
 
-def price_in_usd(rows: DataFrame, rates: DataFrame) -> DataFrame:
+class RateLookup:
+    """The rate table prepared for lookups: one row per code with its factor and number
+    of distinct factors, marked for broadcast once its size has been checked.
+
+    Preparing it once per run saves the size check (a small Spark job) on every use.
+    """
+
+    def __init__(self, rates: DataFrame):
+        self.table = broadcast_if_bounded(rate_table(rates).select("codigo_moneda", "factor_usd", "n_factors"))
+
+
+def rate_lookup(rates) -> RateLookup:
+    return rates if isinstance(rates, RateLookup) else RateLookup(rates)
+
+
+def price_in_usd(rows: DataFrame, rates) -> DataFrame:
     """Add ``monto_usd`` = amount x factor of ``moneda_origen``, rounded to 3 decimals.
 
-    A many-to-one lookup: the rate table is broadcast when its size is checked small, and
-    a row whose currency has no rate (or conflicting rates) fails the job when its amount
-    is computed.
+    A many-to-one lookup: the rate table (a DataFrame or a prepared :class:`RateLookup`)
+    is broadcast when its size is checked small, and a row whose currency has no rate (or
+    conflicting rates) fails the job when its amount is computed.
     """
-    table = broadcast_if_bounded(rate_table(rates).select("codigo_moneda", "factor_usd", "n_factors"))
+    table = rate_lookup(rates).table
     joined = rows.join(table, rows["moneda_origen"] == table["codigo_moneda"], "left")
     return joined.withColumn(
         "monto_usd",
@@ -117,7 +132,7 @@ def gold_projection(priced: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def curate(
     staged: DataFrame,
-    rates: DataFrame,
+    rates,
     by: Sequence[str] = (),
     dedup: bool = True,
     reject_non_finite: bool = False,

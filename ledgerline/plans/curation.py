@@ -31,7 +31,7 @@ def curate_day(
     spark: SparkSession,
     root: str,
     day: str,
-    rates: DataFrame,
+    rates,
     dedup: bool = True,
     reject_non_finite: bool = False,
 ) -> DataFrame:
@@ -53,7 +53,7 @@ def curate_day(
     return read_partition(spark, root, GOLD_DIR, day)
 
 
-def curate_all_days(spark: SparkSession, root: str, rates: DataFrame) -> DataFrame:
+def curate_all_days(spark: SparkSession, root: str, rates) -> DataFrame:
     """Recurate every staged day at once (for example after the rate table changed).
 
     One job per output layer over the whole staging layer: deduplication stays within

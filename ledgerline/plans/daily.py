@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.clock import processing_date, utc_now_iso
+from ledgerline.operators.curate import rate_lookup
 from ledgerline.plans.curation import curate_day
 from ledgerline.plans.ingest import ingest_to_staging
 from ledgerline.schemas import GOLD_DIR, RUNS_DIR
@@ -48,7 +49,7 @@ class FeedSource:
 def daily_load(
     spark: SparkSession,
     feeds,
-    rates: DataFrame,
+    rates,
     root: str,
     day: str,
     lenient: bool = False,
@@ -61,6 +62,7 @@ def daily_load(
     Returns the day's gold as written.
     """
     day = processing_date(day)
+    rates = rate_lookup(rates)
     attempt = 0
     while True:
         try:
@@ -90,7 +92,7 @@ def run_records(spark: SparkSession, root: str) -> DataFrame:
 def backfill_daily_loads(
     spark: SparkSession,
     feeds,
-    rates: DataFrame,
+    rates,
     root: str,
     days: list[str] | None = None,
     lenient: bool = False,
@@ -106,6 +108,7 @@ def backfill_daily_loads(
     successful days, with ``proc_date``.
     """
     todo = sorted(days if days is not None else feeds.days())
+    rates = rate_lookup(rates)
     finished = {r.proc_date for r in run_records(spark, root).select("proc_date").collect()}
     for day in todo:
         if day in finished:
