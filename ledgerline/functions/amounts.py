@@ -18,10 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII blanks trimmed around an amount: space, tab, LF, VT, FF, CR.
-_BLANKS = "[ \\t\\n\\x0B\\f\\r]"
-_TRIM_PATTERN = f"^{_BLANKS}+|{_BLANKS}+$"
-
 # Digits with single underscores between them (possessive to keep long texts linear).
 _DIGITS = "[0-9](?:_?[0-9])*+"
 AMOUNT_PATTERN = (
@@ -36,14 +32,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII blanks as a character set for trimming (no regular expression needed).
+_BLANK_CHARS = " \t\n\x0b\x0c\r"
+
+
 def trim_blanks(text) -> Column:
     """Remove leading and trailing ASCII blanks."""
-    return F.regexp_replace(_col(text), _TRIM_PATTERN, "")
+    return F.btrim(_col(text), F.lit(_BLANK_CHARS))
+
+
+def numeric_trimmed(trimmed) -> Column:
+    """Grammar check of an already trimmed amount text; false for null."""
+    return F.coalesce(_col(trimmed).rlike(AMOUNT_PATTERN), F.lit(False))
+
+
+def value_of_trimmed(trimmed) -> Column:
+    """The double of an already trimmed text that passed the grammar check."""
+    cleaned = F.replace(_col(trimmed), F.lit("_"), F.lit(""))
+    return F.when(F.lower(cleaned).endswith("nan"), F.lit(float("nan"))).otherwise(cleaned.try_cast("double"))
 
 
 def amount_is_numeric(text) -> Column:
     """True when the text is a number under the contract's grammar; false for null."""
-    return F.coalesce(trim_blanks(text).rlike(AMOUNT_PATTERN), F.lit(False))
+    return numeric_trimmed(trim_blanks(text))
 
 
 def parse_amount(text) -> Column:
@@ -52,11 +63,8 @@ def parse_amount(text) -> Column:
     Overflow gives an infinity of the written sign, underflow a zero of that sign, and any
     spelling of nan gives NaN.
     """
-    cleaned = F.regexp_replace(trim_blanks(text), "_", "")
-    value = F.when(F.lower(cleaned).endswith("nan"), F.lit(float("nan"))).otherwise(
-        cleaned.try_cast("double")
-    )
-    return F.when(amount_is_numeric(text), value)
+    trimmed = trim_blanks(text)
+    return F.when(numeric_trimmed(trimmed), value_of_trimmed(trimmed))
 
 
 def round_half_even_3(x) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.amounts import amount_is_numeric, parse_amount
+from ledgerline.functions.amounts import numeric_trimmed, trim_blanks, value_of_trimmed
 from ledgerline.functions.text import join_reasons
 from ledgerline.schemas import (
     ALLOWED_CITIES,
@@ -31,11 +31,10 @@ from ledgerline.schemas import (
 AMOUNT_COL = "monto_num"
 
 
-def amount_reason(text: Column, amount: Column, reject_non_finite: bool = False) -> Column:
-    """Reason the amount rule gives, or null when the amount passes."""
-    reason = F.when(~amount_is_numeric(text), F.lit(REASON_NOT_NUMERIC)).when(
-        amount <= F.lit(0.0), F.lit(REASON_NON_POSITIVE)
-    )
+def amount_reason(numeric: Column, amount: Column, reject_non_finite: bool = False) -> Column:
+    """Reason the amount rule gives (from the grammar verdict and the parsed amount), or
+    null when the amount passes."""
+    reason = F.when(~numeric, F.lit(REASON_NOT_NUMERIC)).when(amount <= F.lit(0.0), F.lit(REASON_NON_POSITIVE))
     if reject_non_finite:
         reason = reason.when(
             F.isnan(amount) | (amount == F.lit(float("inf"))), F.lit(REASON_NON_FINITE)
@@ -56,15 +55,20 @@ def annotate_contract(staged: DataFrame, reject_non_finite: bool = False) -> Dat
     """Add the contract's verdict to staged rows.
 
     Adds ``monto_num`` (the parsed amount, null when not numeric), ``valido`` and
-    ``motivo_rechazo`` (null for valid rows). One pass, no shuffle.
+    ``motivo_rechazo`` (null for valid rows). One pass, no shuffle; the amount text is
+    trimmed, checked and parsed once per row, each step in its own projection.
     """
-    amount = parse_amount(F.col("monto_original"))
-    with_amount = staged.withColumn(AMOUNT_COL, amount)
+    cols = staged.columns
+    trimmed = staged.withColumn("_t", trim_blanks(F.col("monto_original")))
+    checked = trimmed.withColumn("_numeric", numeric_trimmed(F.col("_t")))
+    parsed = checked.withColumn(AMOUNT_COL, F.when(F.col("_numeric"), value_of_trimmed(F.col("_t"))))
     reasons = join_reasons(
-        amount_reason(F.col("monto_original"), F.col(AMOUNT_COL), reject_non_finite),
+        amount_reason(F.col("_numeric"), F.col(AMOUNT_COL), reject_non_finite),
         city_reason(F.col("ciudad")),
     )
-    return with_amount.withColumn("motivo_rechazo", reasons).withColumn("valido", F.col("motivo_rechazo").isNull())
+    return parsed.select(*cols, AMOUNT_COL, reasons.alias("motivo_rechazo")).withColumn(
+        "valido", F.col("motivo_rechazo").isNull()
+    )
 
 
 def validate_contract(staged: DataFrame, reject_non_finite: bool = False) -> DataFrame:
