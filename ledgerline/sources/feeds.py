@@ -113,6 +113,13 @@ def json_number_token(line: Column) -> Column:
     return F.regexp_extract(line, _TOTAL_NUMBER, 1)
 
 
+def json_object_shape(line: Column, parsed: Column) -> Column:
+    """True when a line parsed as JSON and is one object: it starts with ``{`` and ends
+    with ``}`` (blanks aside), which also refuses text trailing after the object."""
+    body = F.btrim(line, F.lit(" \t\n\r"))
+    return parsed.isNotNull() & body.startswith("{") & body.endswith("}")
+
+
 def parse_json_fields(line: Column) -> dict[str, Column]:
     """Variant-based view of one JSON line: the parsed value and each required key."""
     v = F.try_parse_json(line)
@@ -136,7 +143,7 @@ def parse_buenos_aires_lines(lines: DataFrame) -> DataFrame:
     with_keys = parsed.select(
         *keep,
         "line",
-        (F.col("_v").isNotNull() & F.ltrim(F.col("line")).startswith("{")).alias("_object"),
+        json_object_shape(F.col("line"), F.col("_v")).alias("_object"),
         *[F.try_variant_get(F.col("_v"), f"$.{k}", "variant").alias(f"_k_{k}") for k in BUENOS_AIRES_KEYS],
     )
     missing = None

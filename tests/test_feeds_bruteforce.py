@@ -80,3 +80,22 @@ def test_python_float_text_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for r in df.select("x", python_float_text("x").alias("t")).collect():
         assert r.t == str(r.x), (r.x, r.t)
+
+
+def test_json_edge_lines_match_python(spark):
+    # Made-up lines for the test: trailing text, blanks, booleans, floats and nulls.
+    lines = [
+        '{"tx_id": "a", "sucursal": "b", "total": 1, "timestamp": "t"} xx',
+        '\t{"tx_id": "a", "sucursal": "b", "total": 1.5e300, "timestamp": "t"} ',
+        '{"timestamp": null, "total": false, "sucursal": "C\\u00f3rdoba", "tx_id": null}',
+        '{"tx_id": "a", "sucursal": "b", "total": 61685.00, "timestamp": "t"}',
+        '{"tx_id": "a", "sucursal": "b", "total": -0, "timestamp": "t"}',
+        '{"tx_id": "a", "sucursal": "b", "total": null, "timestamp": "t", "canal": "web"}',
+        '{"tx_id": "a", "sucursal": "b", "timestamp": "t"}',
+        '[1, 2]',
+        '',
+    ]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.tx_id, r.sucursal, r.total, r.timestamp, r.problem) if r.problem is None else (None,) * 4 + (r.problem,)
+           for r in parse_buenos_aires_lines(df).collect()}
+    assert got == {i: _expected_json(line) for i, line in enumerate(lines)}
