@@ -23,6 +23,7 @@ from ledgerline.operators.curate import dead_letters
 from ledgerline.plans import feed_reports, gold_reports, staging_reports
 from ledgerline.plans.curation import curate_all_days as _curate_all_days
 from ledgerline.plans.curation import curate_day
+from ledgerline.plans.current_table import merge_into_current
 from ledgerline.plans.daily import backfill_daily_loads as _backfill
 from ledgerline.plans.daily import daily_load as _daily_load
 from ledgerline.plans.ingest import ingest_to_staging as _ingest
@@ -218,10 +219,9 @@ def non_finite_gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every day's gold into one table keyed by id, later days winning."""
-    gold = _gold(spark, tables_dir)
-    empty = spark.createDataFrame([], gold.schema)
-    return gold_reports.upsert_latest(empty, gold)
+    """Upsert every day's gold into the current table keyed by id, later days winning;
+    returns the new snapshot of that table."""
+    return merge_into_current(spark, new_run_dir(spark, "current-gold"), _gold(spark, tables_dir))
 
 
 # Feeds, staging and daily runs ---------------------------------------------------------------

@@ -1,0 +1,51 @@
+"""The current gold table keyed by transaction id, kept as numbered snapshots.
+
+Each merge reads the latest snapshot, upserts the incoming gold rows (the row of the
+latest ``proc_date`` wins per id) and writes the result as the next snapshot, never
+overwriting what it reads. Because the merge is a max per id, merging days one at a
+time in any order, or all at once, gives the same table, and merging a day twice
+changes nothing. A failed merge leaves the previous snapshot current.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.plans.gold_reports import upsert_latest
+from ledgerline.schemas import GOLD_SCHEMA_WITH_DAY
+
+_PREFIX = "version="
+
+
+def snapshot_versions(spark: SparkSession, table_root: str) -> list[int]:
+    """Snapshot numbers present under ``table_root`` (listed, no file opened)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/{_PREFIX}*")
+    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    found = []
+    for st in statuses:
+        name = st.getPath().getName()
+        if st.isDirectory() and name[len(_PREFIX):].isdigit():
+            if st.getPath().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            ):
+                found.append(int(name[len(_PREFIX):]))
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest committed snapshot (empty when none exists yet)."""
+    versions = snapshot_versions(spark, table_root)
+    if not versions:
+        return spark.createDataFrame([], GOLD_SCHEMA_WITH_DAY)
+    return spark.read.schema(GOLD_SCHEMA_WITH_DAY).parquet(f"{table_root.rstrip('/')}/{_PREFIX}{versions[-1]}")
+
+
+def merge_into_current(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
+    """Upsert gold rows (with ``proc_date``) into the current table; returns the new snapshot."""
+    versions = snapshot_versions(spark, table_root)
+    nxt = (versions[-1] + 1) if versions else 1
+    merged = upsert_latest(read_current(spark, table_root), incoming.select(*GOLD_SCHEMA_WITH_DAY.fieldNames()))
+    path = f"{table_root.rstrip('/')}/{_PREFIX}{nxt}"
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(GOLD_SCHEMA_WITH_DAY).parquet(path)
