@@ -19,7 +19,7 @@ from ledgerline.operators.contract import annotate_contract
 from ledgerline.operators.curate import gold_projection, keep_first_per_id, price_in_usd, valid_rows
 from ledgerline.schemas import ERRORS_DIR, GOLD_SCHEMA_WITH_DAY, STAGING_COLUMNS, STAGING_SCHEMA_WITH_DAY
 from ledgerline.sources.layers import layer_dir
-from ledgerline.streaming.changelog import current_table, write_batch
+from ledgerline.streaming.changelog import compact, current_table, write_batch
 from pyspark.sql import types as T
 
 GOLD_CHANGES = "gold_changes"
@@ -118,3 +118,12 @@ def current_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
     return current_table(
         spark, f"{root.rstrip('/')}/{REJECTION_COUNT_CHANGES}", REJECTION_COUNT_SCHEMA, ["proc_date", "motivo_rechazo"]
     )
+
+
+def compact_gold(spark: SparkSession, root: str) -> int | None:
+    """Fold the gold change log into a snapshot, so later reads only add newer batches."""
+    return compact(spark, f"{root.rstrip('/')}/{GOLD_CHANGES}", GOLD_SCHEMA_WITH_DAY, ["proc_date", "id_transaccion"])
+
+
+def compact_rejection_counts(spark: SparkSession, root: str) -> int | None:
+    return compact(spark, f"{root.rstrip('/')}/{REJECTION_COUNT_CHANGES}", REJECTION_COUNT_SCHEMA, ["proc_date", "motivo_rechazo"])

@@ -14,6 +14,8 @@ from ledgerline.schemas import STAGING_DIR
 from ledgerline.session import new_run_dir
 from ledgerline.sources.layers import read_layer
 from ledgerline.streaming.curation import (
+    compact_gold,
+    compact_rejection_counts,
     current_gold,
     current_rejection_counts,
     read_staged_stream,
@@ -71,7 +73,7 @@ def test_curation_stream_pins_survivor_and_survives_restart(spark, sf001):
     rates = spark.read.parquet(f"{sf001}/tipo_cambio.parquet")
     ck = f"{root}/_checkpoints"
     half = len(parts) // 2
-    for batch in (parts[half:], parts[:half]):
+    for i, batch in enumerate((parts[half:], parts[:half])):
         for path, part in batch:
             n = part.num_rows
             pq.write_table(part.slice(n // 2), f"{folder}/{os.path.basename(path)}-b.parquet")
@@ -79,6 +81,8 @@ def test_curation_stream_pins_survivor_and_survives_restart(spark, sf001):
         staged = read_staged_stream(spark, folder, max_files_per_trigger=3)
         _run(start_curation_stream(staged, rates, root, ck))
         _run([start_rejection_count_stream(read_staged_stream(spark, folder, max_files_per_trigger=3), root, ck)])
+        if i == 0:
+            assert compact_gold(spark, root) is not None and compact_rejection_counts(spark, root) is not None
     assert_same_rows(rows_of_spark(current_gold(spark, root)), rows_of_spark(jobs.curate_all_days(spark, sf001)), label="gold")
     assert_same_rows(
         rows_of_spark(current_rejection_counts(spark, root)), rows_of_spark(jobs.rejection_reason_counts(spark, sf001)), label="counts"
