@@ -419,7 +419,7 @@ def resume_backfill_after_stop(spark: SparkSession, tables_dir: str, stop_at: in
     return _backfill(spark, feeds, rates, root)
 
 
-# Reference SQL (DuckDB) of the day-level jobs above at their default days, over the
+# Independent DuckDB formulation of the day-level jobs above at their default days, over the
 # tables registered under their names; used to test the jobs.
 
 VALIDATE_CONTRACT_SQL = f"""

@@ -77,7 +77,7 @@ def validate_contract(staged: DataFrame, reject_non_finite: bool = False) -> Dat
     return annotate_contract(staged, reject_non_finite).select(*cols, "valido", "motivo_rechazo")
 
 
-# Reference SQL (DuckDB) of the contract over ``psa_history``: the staged columns plus
+# Independent DuckDB formulation of the contract over ``psa_history``: the staged columns plus
 # ``_amount`` (parsed amount), ``valido`` and ``motivo_rechazo``. An independent
 # formulation used to test the DataFrame version.
 VALIDATED_STAGING_SQL = r"""

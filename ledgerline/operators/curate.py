@@ -158,7 +158,7 @@ def dead_letters(staged: DataFrame, keep: Sequence[str] = (), reject_non_finite:
     )
 
 
-# Reference SQL (DuckDB): valid rows with text fields (null as 'None') and the parsed amount.
+# Independent DuckDB formulation: valid rows with text fields (null as 'None') and the parsed amount.
 VALID_ROWS_SQL = f"""
 SELECT proc_date,
        coalesce(id_transaccion, 'None') AS id_transaccion,
@@ -169,7 +169,7 @@ SELECT proc_date,
 FROM ({VALIDATED_STAGING_SQL}) WHERE valido
 """
 
-# Reference SQL (DuckDB): the survivor of every (day, id) with its rate lookup.
+# Independent DuckDB formulation: the survivor of every (day, id) with its rate lookup.
 SURVIVORS_PRICED_SQL = f"""
 SELECT v.*, r.factor_usd,
        CAST(printf('%.3f', v._amount * r.factor_usd) AS DOUBLE) AS monto_usd
@@ -184,7 +184,7 @@ LEFT JOIN (SELECT codigo_moneda, min(factor_usd) AS factor_usd FROM tipo_cambio
   ON v.moneda_origen = r.codigo_moneda
 """
 
-# Reference SQL (DuckDB): gold of every staged day, each day curated on its own.
+# Independent DuckDB formulation: gold of every staged day, each day curated on its own.
 GOLD_OF_ALL_DAYS_SQL = f"""
 SELECT id_transaccion, ciudad, monto_usd, fecha_transaccion AS fecha_compras, proc_date
 FROM ({SURVIVORS_PRICED_SQL})

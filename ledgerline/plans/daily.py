@@ -39,13 +39,6 @@ SUCCEEDED = "succeeded"
 FAILED = "failed"
 
 
-class FeedSource:
-    """Anything that yields a day's parsed feeds (``FeedTables`` or ``LandingFiles``)."""
-
-    def for_day(self, day: str):  # pragma: no cover - protocol
-        raise NotImplementedError
-
-
 def daily_load(
     spark: SparkSession,
     feeds,

@@ -292,7 +292,7 @@ def staging_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the reports above, over the table ``psa_history`` (and
+# Independent DuckDB formulation of the reports above, over the table ``psa_history`` (and
 # ``tipo_cambio``), written independently of the DataFrame code to test it.
 
 REJECTION_REASON_COUNTS_SQL = f"""
