@@ -19,7 +19,7 @@ from ledgerline.operators.contract import VALIDATED_STAGING_SQL as _V
 from ledgerline.operators.contract import validate_contract as _validate
 from ledgerline.operators.curate import GOLD_OF_ALL_DAYS_SQL as _GOLD
 from ledgerline.operators.curate import VALID_ROWS_SQL as _VALID
-from ledgerline.operators.curate import dead_letters
+from ledgerline.operators.curate import curate, dead_letters
 from ledgerline.plans import feed_reports, gold_reports, staging_reports
 from ledgerline.plans.curation import curate_all_days as _curate_all_days
 from ledgerline.plans.curation import curate_day
@@ -300,6 +300,16 @@ def rerun_diff_staging(spark: SparkSession, tables_dir: str, day: str = STAGED_D
     return staging_reports.staging_diff(old, new)
 
 
+def gold_rerun_changes(spark: SparkSession, tables_dir: str, day: str = STAGED_DAY) -> DataFrame:
+    """Before restaging a stale day: per id, how its gold would change if the day were
+    restaged from the current landing files and curated again."""
+    day = processing_date(day)
+    rates = _rates(spark, tables_dir)
+    old = curate(_staged(spark, tables_dir).filter(F.col("proc_date") == F.lit(day)), rates)
+    new = curate(stage_feeds(_feeds(spark, tables_dir).for_day(day)), rates)
+    return gold_reports.gold_changes(old, new)
+
+
 def daily_load(spark: SparkSession, tables_dir: str, day: str = LANDING_DAY) -> DataFrame:
     """The scheduled run for ``day``: stage, then curate the staged rows; returns gold."""
     root = new_run_dir(spark, "daily")

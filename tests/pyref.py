@@ -53,3 +53,22 @@ def stage_lines(santiago_lines, buenos_aires_lines, lima_rows):
     for r in lima_rows:
         out.append(tuple(str(v) for v in (r[0], r[1], r[2])) + ("PEN", str(r[3])))
     return out
+
+
+def gold_rows(staged_rows, rates):
+    """Gold of staged rows of one day: (id, ciudad, monto_usd, fecha_compras) per id."""
+    groups = {}
+    for r in staged_rows:
+        value, reason = verdict(r["monto_original"], r["ciudad"])
+        if reason is not None:
+            continue
+        text = {k: "None" if r[k] is None else r[k] for k in ("id_transaccion", "ciudad", "moneda_origen", "fecha_transaccion")}
+        key = (text["fecha_transaccion"].encode(), text["moneda_origen"].encode(), text["ciudad"].encode(),
+               (1, 0.0) if math.isnan(value) else (0, value))
+        best = groups.get(text["id_transaccion"])
+        if best is None or key < best[0]:
+            groups[text["id_transaccion"]] = (key, text, value)
+    out = {}
+    for ident, (_, text, value) in groups.items():
+        out[ident] = (text["ciudad"], py_round3(value * rates[text["moneda_origen"]]), text["fecha_transaccion"])
+    return out

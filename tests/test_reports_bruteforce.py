@@ -298,3 +298,43 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert_same_rows(after[0], before[0], label="profile_temporal")
     assert_same_rows(after[1], before[1], label="late_arrivals")
+
+
+def test_gold_rerun_changes(spark, sf001):
+    from tests.pyref import gold_rows, stage_lines
+    from tests.test_jobs import _feeds_of_day
+
+    day = "2026-06-03"
+    rates = {r["codigo_moneda"]: r["factor_usd"] for r in _rows(sf001, "tipo_cambio")}
+    old = gold_rows([r for r in _rows(sf001, "psa_history") if r["proc_date"] == day], rates)
+    cols = ("id_transaccion", "ciudad", "monto_original", "moneda_origen", "fecha_transaccion")
+    new = gold_rows([dict(zip(cols, r)) for r in stage_lines(*_feeds_of_day(sf001, day))], rates)
+
+    def same(a, b):
+        return a[0] == b[0] and a[2] == b[2] and (a[1] == b[1] or (math.isnan(a[1]) and math.isnan(b[1])))
+
+    expected = []
+    for ident in set(old) | set(new):
+        o, n = old.get(ident), new.get(ident)
+        kind = "added" if o is None else "removed" if n is None else "same" if same(o, n) else "changed"
+        expected.append((ident, kind, o and o[0], n and n[0], o and o[1], n and n[1], o and o[2], n and n[2]))
+    assert_same_rows(rows_of_spark(jobs.gold_rerun_changes(spark, sf001, day)), expected, label="gold changes")
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_gold_of_every_day_matches_python(spark, request, which):
+    from tests.pyref import gold_rows
+
+    folder = request.getfixturevalue(which)
+    rates = {}
+    for r in _rows(folder, "tipo_cambio"):
+        rates.setdefault(r["codigo_moneda"], r["factor_usd"])
+    by_day = defaultdict(list)
+    for r in _rows(folder, "psa_history"):
+        by_day[r["proc_date"]].append(r)
+    expected = [
+        (ident, city, usd, date, day)
+        for day, rows in by_day.items()
+        for ident, (city, usd, date) in gold_rows(rows, rates).items()
+    ]
+    assert_same_rows(rows_of_spark(jobs.curate_all_days(spark, folder)), expected, digits=9, label="gold")
