@@ -184,3 +184,24 @@ def test_current_table_merge_is_order_free_and_repeatable(spark, sf001):
         merge_into_current(spark, root, gold.filter(F.col("proc_date") == day))
     assert len(snapshot_versions(spark, root)) == len(days) + 1
     assert_same_rows(rows_of_spark(read_current(spark, root)), rows_of_spark(jobs.gold_latest_by_id(spark, sf001)), label="merged")
+
+
+def test_recuration_of_all_days_writes_nothing_when_it_fails(spark, sf001):
+    from ledgerline.jobs import import_staging_history
+    from ledgerline.plans.curation import curate_all_days
+
+    root = new_run_dir(spark, "test-all-days")
+    hist = spark.read.parquet(f"{sf001}/psa_history.parquet")
+    rates = spark.read.parquet(f"{sf001}/tipo_cambio.parquet")
+    import_staging_history(hist, root)
+    before = rows_of_spark(curate_all_days(spark, root, rates))
+    # A made-up valid sale in a currency the rate table lacks, staged on an extra day.
+    extra = spark.createDataFrame(
+        [("XX-1", "Lima", "10", "XXX", "2026-06-05", "2026-06-06T00:00:00.000000+00:00", "2026-06-05")],
+        "id_transaccion string, ciudad string, monto_original string, moneda_origen string, "
+        "fecha_transaccion string, ingestado_at string, proc_date string",
+    )
+    import_staging_history(extra, root)
+    with pytest.raises(Exception, match="no rate"):
+        curate_all_days(spark, root, rates)
+    assert_same_rows(rows_of_spark(read_layer(spark, root, GOLD_DIR)), before, label="gold untouched")
