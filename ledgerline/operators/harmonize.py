@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import python_float_text
 from ledgerline.functions.text import NONE_TEXT, stringify
-from ledgerline.schemas import FEED_CURRENCY, STAGING_COLUMNS
+from ledgerline.schemas import FEED_CURRENCY
 
 
 def _stage(df: DataFrame, id_, city, amount, date, currency: str, ingested_at: Column, keep) -> DataFrame:
@@ -64,5 +64,3 @@ def union_feeds(*frames: DataFrame) -> DataFrame:
     """Bag union of harmonized feeds; repeats are kept."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
-
-__all__ = ["harmonize_santiago", "harmonize_buenos_aires", "harmonize_lima", "union_feeds", "STAGING_COLUMNS"]

@@ -13,7 +13,6 @@ the day is never left half old and half new.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import processing_date
 from ledgerline.operators.curate import curate, dead_letters
