@@ -205,3 +205,17 @@ def test_recuration_of_all_days_writes_nothing_when_it_fails(spark, sf001):
     with pytest.raises(Exception, match="no rate"):
         curate_all_days(spark, root, rates)
     assert_same_rows(rows_of_spark(read_layer(spark, root, GOLD_DIR)), before, label="gold untouched")
+
+
+def test_reading_a_day_never_staged_fails(spark, sf001):
+    with pytest.raises(Exception):
+        jobs.scan_staging_day(spark, sf001, "2026-06-12").collect()
+    assert jobs.scan_staging_day(spark, sf001, "2026-06-03").count() > 0
+
+
+def test_command_line_over_line_tables(spark, sf001):
+    from ledgerline.__main__ import main
+
+    root = new_run_dir(spark, "test-cli-tables")
+    main(["ingest", "--root", root, "--tables", sf001, "--proc_date", DAY])
+    assert read_partition(spark, root, STAGING_DIR, DAY).count() == len(stage_lines(*_feeds_of_day(sf001, DAY)))
