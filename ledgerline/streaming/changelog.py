@@ -54,7 +54,10 @@ def current_table(spark: SparkSession, path: str, schema: T.StructType, keys: Se
     with one aggregation (partial per task)."""
     full = _with_batch(schema)
     upto = _latest_snapshot(spark, path)
-    log = spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
+    if _list(spark, f"{path.rstrip('/')}/batch_id=*"):
+        log = spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
+    else:
+        log = spark.createDataFrame([], full)
     if upto is not None:
         log = log.filter(F.col("batch_id") > F.lit(upto)).unionByName(
             spark.read.schema(full).parquet(f"{path.rstrip('/')}/{_SNAPSHOTS}/{_UPTO}{upto}")

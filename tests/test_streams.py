@@ -93,3 +93,9 @@ def test_curation_stream_pins_survivor_and_survives_restart(spark, sf001):
 def test_stream_jobs_equal_batch_jobs(spark, sf001, name):
     batch = {"stream_curate_to_gold": jobs.curate_all_days, "stream_rejection_counts": jobs.rejection_reason_counts}[name]
     assert_same_rows(rows_of_spark(getattr(jobs, name)(spark, sf001)), rows_of_spark(batch(spark, sf001)), label=name)
+
+
+def test_current_tables_are_empty_before_any_batch(spark):
+    root = new_run_dir(spark, "test-stream-empty")
+    assert current_gold(spark, root).count() == 0
+    assert current_rejection_counts(spark, root).count() == 0
