@@ -338,3 +338,14 @@ def test_gold_of_every_day_matches_python(spark, request, which):
         for ident, (city, usd, date) in gold_rows(rows, rates).items()
     ]
     assert_same_rows(rows_of_spark(jobs.curate_all_days(spark, folder)), expected, digits=9, label="gold")
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_every_staged_row_is_gold_rejected_or_dropped(spark, request, which):
+    folder = request.getfixturevalue(which)
+    staged = Counter(r["proc_date"] for r in _rows(folder, "psa_history"))
+    gold = Counter(r.proc_date for r in jobs.curate_all_days(spark, folder).select("proc_date").collect())
+    rejected = {r.proc_date: r["n"] for r in jobs.rejection_reason_counts(spark, folder).groupBy("proc_date").agg({"rejected_rows": "sum"}).withColumnRenamed("sum(rejected_rows)", "n").collect()}
+    dropped = Counter(r.proc_date for r in jobs.dropped_duplicates(spark, folder).select("proc_date").collect())
+    for day, n in staged.items():
+        assert n == gold[day] + rejected.get(day, 0) + dropped[day], day
