@@ -185,9 +185,10 @@ def dead_letter_queue(spark: SparkSession, tables_dir: str, day: str = STAGED_DA
 
 
 def curate_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recurate the whole staging layer at once; returns every day's gold with ``proc_date``."""
-    root = _history_layer(spark, tables_dir, "recurate")
-    return _curate_all_days(spark, root, _rates(spark, tables_dir))
+    """Recurate every day of the staging history at once, writing gold and dead letters for
+    every day; returns every day's gold with ``proc_date``."""
+    root = new_run_dir(spark, "recurate")
+    return _curate_all_days(spark, root, _rates(spark, tables_dir), staged=_staged(spark, tables_dir))
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:

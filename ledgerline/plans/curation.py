@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.clock import processing_date
 from ledgerline.operators.curate import curate, dead_letters
-from ledgerline.schemas import DEAD_LETTER_SCHEMA, ERRORS_DIR, GOLD_DIR, STAGING_DIR
+from ledgerline.schemas import DEAD_LETTER_SCHEMA, ERRORS_DIR, GOLD_DIR, STAGING_COLUMNS, STAGING_DIR
 from ledgerline.sources.layers import (
     read_layer,
     read_partition,
@@ -52,15 +52,19 @@ def curate_day(
     return read_partition(spark, root, GOLD_DIR, day)
 
 
-def curate_all_days(spark: SparkSession, root: str, rates) -> DataFrame:
+def curate_all_days(spark: SparkSession, root: str, rates, staged: DataFrame | None = None) -> DataFrame:
     """Recurate every staged day at once (for example after the rate table changed).
 
-    One job per output layer over the whole staging layer: deduplication stays within
-    each day (grouping by day and id). Gold is swapped in per day only when its job
-    commits, so a failure (a surviving row without a rate) changes no day at all. Days
-    whose new gold is empty are cleared explicitly.
+    ``staged`` defaults to the whole staging layer under ``root``; any frame of staged
+    rows with ``proc_date`` will do, so an existing staging table is curated in place
+    rather than copied first. One job per output layer: deduplication stays within each
+    day (grouping by day and id). Gold is swapped in per day only when its job commits, so
+    a failure (a surviving row without a rate) changes no day at all. Days whose new gold
+    is empty are cleared explicitly.
     """
-    staged = read_layer(spark, root, STAGING_DIR)
+    if staged is None:
+        staged = read_layer(spark, root, STAGING_DIR)
+    staged = staged.select(*STAGING_COLUMNS, "proc_date")
     gold = curate(staged, rates, by=("proc_date",))
     letters = dead_letters(staged, keep=("proc_date",))
     replace_days(gold, root, GOLD_DIR)
