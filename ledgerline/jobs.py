@@ -179,8 +179,9 @@ def curate_rejecting_non_finite(spark: SparkSession, tables_dir: str, day: str =
 def dead_letter_queue(spark: SparkSession, tables_dir: str, day: str = STAGED_DAY) -> DataFrame:
     """The rejected rows of ``day`` as written to ``errors/proc_date=day`` (JSON Lines)."""
     day = processing_date(day)
-    root = _history_layer(spark, tables_dir, "dead-letters", day)
-    replace_partition(dead_letters(read_staging_day(spark, root, day)), root, ERRORS_DIR, day)
+    root = new_run_dir(spark, "dead-letters")
+    staged = _staged(spark, tables_dir).filter(F.col("proc_date") == F.lit(day)).select(*STAGING_COLUMNS)
+    replace_partition(dead_letters(staged), root, ERRORS_DIR, day)
     return read_partition(spark, root, ERRORS_DIR, day)
 
 
