@@ -103,3 +103,16 @@ def test_backfill_over_landing_files(spark, scenario):
 
     gold = backfill_daily_loads(spark, feeds, rates, f"{root}/bf")
     assert gold.count() == 5 and gold.columns[-1] == "proc_date"
+
+
+def test_inferred_reads_of_landing_files(spark, scenario):
+    from ledgerline.sources.feeds import read_inferred
+
+    _, landing = scenario
+    base = f"{landing}/proc_date={DAY}"
+    csv_types = dict(read_inferred(spark, f"{base}/ventas_santiago-000.csv", "csv").dtypes)
+    assert csv_types == {"id_transaccion": "string", "ciudad": "string", "monto": "int", "fecha": "date"}
+    json_types = dict(read_inferred(spark, f"{base}/ventas_buenos_aires-000.json", "json").dtypes)
+    assert json_types["total"] == "string" and json_types["tx_id"] == "string"
+    parquet_types = dict(read_inferred(spark, f"{base}/ventas_lima-000.parquet", "parquet").dtypes)
+    assert parquet_types["local_value"] == "double"
