@@ -66,15 +66,17 @@ def parse_santiago_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def json_kind(value: Column) -> Column:
-    """JSON type of a variant value: number, string, boolean, null (or object/array)."""
-    t = F.schema_of_variant(value)
+def json_kind(value: Column, value_type: Column) -> Column:
+    """JSON type of a variant value: number, string, boolean, null (or object/array).
+
+    ``value_type`` is ``schema_of_variant(value)``, computed once beforehand.
+    """
     return (
         F.when(F.is_variant_null(value), F.lit("null"))
-        .when(t == F.lit("STRING"), F.lit("string"))
-        .when(t == F.lit("BOOLEAN"), F.lit("boolean"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
+        .when(value_type == F.lit("STRING"), F.lit("string"))
+        .when(value_type == F.lit("BOOLEAN"), F.lit("boolean"))
+        .when(value_type.startswith("OBJECT"), F.lit("object"))
+        .when(value_type.startswith("ARRAY"), F.lit("array"))
         .when(value.isNotNull(), F.lit("number"))
     )
 
