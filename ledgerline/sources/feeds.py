@@ -202,7 +202,10 @@ def read_santiago_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's CSV reader drops line 1 of each file (the header) and keeps the raw text of
     any line whose field count is not four; that text decides whether it is short.
-    ``line_no`` is not known for files and is null.
+    ``line_no`` is not known for files and is null. ``line`` is that raw text for the
+    lines the reader flagged and the four fields joined for the others (the reader keeps
+    no raw text of sound lines; referencing the fields also keeps a scan that only needs
+    flagged lines a valid CSV query).
     """
     schema = f"{_CSV_SCHEMA}, _corrupt_record STRING"
     raw = (
@@ -219,7 +222,7 @@ def read_santiago_files(spark: SparkSession, path: str) -> DataFrame:
         _file_name().alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in SANTIAGO_FIELDS],
-        corrupt.alias("line"),
+        F.coalesce(corrupt, F.concat_ws(",", *[F.col(f) for f in SANTIAGO_FIELDS])).alias("line"),
         problem.alias("problem"),
     )
 

@@ -3,6 +3,7 @@ with Spark's file readers, staged, curated, and checked sale by sale."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import pyarrow as pa
@@ -116,3 +117,30 @@ def test_inferred_reads_of_landing_files(spark, scenario):
     assert json_types["total"] == "string" and json_types["tx_id"] == "string"
     parquet_types = dict(read_inferred(spark, f"{base}/ventas_lima-000.parquet", "parquet").dtypes)
     assert parquet_types["local_value"] == "double"
+
+
+def test_lenient_run_over_files_quarantines_broken_lines(spark):
+    root = new_run_dir(spark, "test-lenient-files")
+    # Made-up feed files for the test; the second JSON line is deliberately cut short.
+    landing = _land(
+        root, DAY,
+        'id_transaccion,ciudad,monto,fecha\nSTGO-1,"Santiago, Centro",100,2026-06-10\nSTGO-2,Santiago,200,2026-06-10\n'
+        "STGO-3,Santiago,300\n",
+        '{"tx_id": "BA-1", "sucursal": "Buenos Aires", "total": 1000, "timestamp": "2026-06-10"}\n'
+        '{"tx_id": "BA-2", "sucursal": "Buen\n',
+        {"transaction_id": [None], "city": ["Lima"], "local_value": [float("nan")], "sales_date": [None]},
+    )
+    rates = spark.createDataFrame(
+        [("CLP", "Chile", 0.001), ("ARS", "Argentina", 0.001), ("PEN", "Peru", 0.27)],
+        "codigo_moneda string, pais string, factor_usd double",
+    )
+    gold = {r.id_transaccion: r.monto_usd for r in daily_load(spark, LandingFiles(spark, landing), rates, f"{root}/out", DAY, lenient=True).collect()}
+    assert gold["STGO-2"] == 0.2 and gold["BA-1"] == 1.0 and math.isnan(gold["None"])
+    staged = {r.id_transaccion: r for r in read_partition(spark, f"{root}/out", STAGING_DIR, DAY).collect()}
+    assert staged["STGO-1"].ciudad == "Santiago, Centro" and staged["None"].monto_original == "nan"
+    assert staged["None"].fecha_transaccion == "None"
+    quarantined = read_partition(spark, f"{root}/out", "quarantine", DAY).collect()
+    assert sorted((q.feed, q.problem, q.line) for q in quarantined) == [
+        ("buenos_aires", "not_json_object", '{"tx_id": "BA-2", "sucursal": "Buen'),
+        ("santiago", "too_few_fields", "STGO-3,Santiago,300"),
+    ]
