@@ -197,28 +197,32 @@ def _file_name() -> Column:
     return F.col("_metadata.file_path")
 
 
-def read_santiago_files(spark: SparkSession, path: str) -> DataFrame:
-    """Santiago CSV landing files, parsed like :func:`parse_santiago_lines`.
+SANTIAGO_FILE_SCHEMA = f"{_CSV_SCHEMA}, _corrupt_record STRING"
 
-    Spark's CSV reader drops line 1 of each file (the header) and keeps the raw text of
-    any line whose field count is not four; that text decides whether it is short.
-    ``line_no`` is not known for files and is null. ``line`` is that raw text for the
-    lines the reader flagged and the four fields joined for the others (the reader keeps
-    no raw text of sound lines; referencing the fields also keeps a scan that only needs
-    flagged lines a valid CSV query).
-    """
-    schema = f"{_CSV_SCHEMA}, _corrupt_record STRING"
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
+
+def santiago_csv_reader(reader):
+    """Configure a (batch or streaming) reader for Santiago CSV files: declared schema,
+    header line dropped, raw text kept for lines whose field count is not four."""
+    return (
+        reader.option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .csv(path)
     )
+
+
+def santiago_from_csv_reader(raw: DataFrame, keep=()) -> DataFrame:
+    """Frames read by :func:`santiago_csv_reader` in the shape of :func:`parse_santiago_lines`.
+
+    ``line_no`` is not known for files and is null. ``line`` is the raw text for the lines
+    the reader flagged and the four fields joined for the others (the reader keeps no raw
+    text of sound lines; referencing the fields also keeps a scan that only needs flagged
+    lines a valid CSV query).
+    """
     corrupt = F.col("_corrupt_record")
     problem = F.when(corrupt.isNotNull() & (csv_field_count(corrupt) < 4), F.lit(PROBLEM_TOO_FEW_FIELDS))
     return raw.select(
+        *keep,
         _file_name().alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in SANTIAGO_FIELDS],
@@ -227,6 +231,16 @@ def read_santiago_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_santiago_files(spark: SparkSession, path: str) -> DataFrame:
+    """Santiago CSV landing files, parsed like :func:`parse_santiago_lines`.
+
+    Spark's CSV reader drops line 1 of each file (the header) and keeps the raw text of
+    any line whose field count is not four; that text decides whether it is short.
+    """
+    raw = santiago_csv_reader(spark.read.schema(SANTIAGO_FILE_SCHEMA)).csv(path)
+    return santiago_from_csv_reader(raw)
+
+
 def read_buenos_aires_files(spark: SparkSession, path: str) -> DataFrame:
     """Buenos Aires JSON Lines landing files, parsed like :func:`parse_buenos_aires_lines`."""
     lines = spark.read.text(path).select(

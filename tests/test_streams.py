@@ -99,3 +99,35 @@ def test_current_tables_are_empty_before_any_batch(spark):
     root = new_run_dir(spark, "test-stream-empty")
     assert current_gold(spark, root).count() == 0
     assert current_rejection_counts(spark, root).count() == 0
+
+
+def test_landing_stream_picks_up_new_days_once(spark):
+    import pyarrow as pa
+
+    from ledgerline.streaming.staging import start_landing_stream
+
+    root = new_run_dir(spark, "test-landing-stream")
+    landing = f"{root}/landing"
+
+    def land(day: str, santiago: str, buenos_aires: str) -> None:
+        # Made-up feed files for the test.
+        os.makedirs(f"{landing}/proc_date={day}")
+        with open(f"{landing}/proc_date={day}/ventas_santiago-000.csv", "w", encoding="utf-8") as f:
+            f.write("id_transaccion,ciudad,monto,fecha\n" + santiago)
+        with open(f"{landing}/proc_date={day}/ventas_buenos_aires-000.json", "w", encoding="utf-8") as f:
+            f.write(buenos_aires)
+        pq.write_table(pa.table({"transaction_id": ["L-" + day], "city": ["Lima"], "local_value": [1e7], "sales_date": [day]}),
+                       f"{landing}/proc_date={day}/ventas_lima-000.parquet")
+
+    ck = f"{root}/_checkpoints"
+    land("2026-06-10", "S-1,Santiago,10,2026-06-10\n", '{"tx_id": "B-1", "sucursal": "Buenos Aires", "total": 5, "timestamp": "t"}\n')
+    _run(start_landing_stream(spark, landing, root, ck))
+    land("2026-06-11", "S-2,Santiago,20\nS-3,Lima,30,2026-06-11\n", '{"tx_id": "B-2", "total": true, "sucursal": null, "timestamp": "t"}\n')
+    _run(start_landing_stream(spark, landing, root, ck))
+    staged = sorted((r.proc_date, r.id_transaccion, r.monto_original, r.moneda_origen) for r in read_layer(spark, root, STAGING_DIR).collect())
+    assert staged == [
+        ("2026-06-10", "B-1", "5", "ARS"), ("2026-06-10", "L-2026-06-10", "10000000.0", "PEN"), ("2026-06-10", "S-1", "10", "CLP"),
+        ("2026-06-11", "B-2", "True", "ARS"), ("2026-06-11", "L-2026-06-11", "10000000.0", "PEN"), ("2026-06-11", "S-3", "30", "CLP"),
+    ]
+    quarantined = [(r.proc_date, r.feed, r.line, r.problem) for r in read_layer(spark, root, "quarantine").collect()]
+    assert quarantined == [("2026-06-11", "santiago", "S-2,Santiago,20", "too_few_fields")]
