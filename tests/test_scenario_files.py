@@ -144,3 +144,11 @@ def test_lenient_run_over_files_quarantines_broken_lines(spark):
         ("buenos_aires", "not_json_object", '{"tx_id": "BA-2", "sucursal": "Buen'),
         ("santiago", "too_few_fields", "STGO-3,Santiago,300"),
     ]
+
+
+def test_command_line_stream_once(spark, scenario):
+    from ledgerline.__main__ import main
+
+    root, landing = scenario
+    main(["stream", "--root", f"{root}/streamed", "--landing", landing, "--every", "once"])
+    assert read_partition(spark, f"{root}/streamed", STAGING_DIR, DAY).count() == 7
