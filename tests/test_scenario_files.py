@@ -152,3 +152,20 @@ def test_command_line_stream_once(spark, scenario):
     root, landing = scenario
     main(["stream", "--root", f"{root}/streamed", "--landing", landing, "--every", "once"])
     assert read_partition(spark, f"{root}/streamed", STAGING_DIR, DAY).count() == 7
+
+
+def test_continuous_staging_feeds_continuous_curation(spark, scenario):
+    from ledgerline.sources.layers import layer_dir
+    from ledgerline.streaming.curation import current_gold, read_staged_stream, start_curation_stream
+    from ledgerline.streaming.staging import start_landing_stream
+
+    root, landing = scenario
+    out = f"{root}/continuous"
+    for q in start_landing_stream(spark, landing, out, f"{out}/_checkpoints/staging"):
+        q.awaitTermination()
+    rates = read_rates_csv(spark, f"{root}/tipo_cambio.csv")
+    staged = read_staged_stream(spark, layer_dir(out, STAGING_DIR))
+    for q in start_curation_stream(staged, rates, out, f"{out}/_checkpoints/curation"):
+        q.awaitTermination()
+    gold = {r.id_transaccion: r.monto_usd for r in current_gold(spark, out).collect()}
+    assert gold == {"STGO-001": 27.5, "STGO-002": 46.2, "LIMA-981": 40.635, "LIMA-982": 24.273, "BA-551": 12.0}
