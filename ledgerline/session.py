@@ -35,19 +35,26 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
     return builder.getOrCreate()
 
 
+# Local work folders chosen for sessions without ``spark.checkpoint.dir``, per SparkContext.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     On a cluster this names shared storage every executor can reach. Only when it is unset
-    (a local session, as in tests) is a fresh local folder created and recorded in the
-    session, so later calls agree.
+    (a local session, as in tests) is a fresh local folder created, once per SparkContext,
+    and registered as the context's checkpoint directory; the setting itself cannot be
+    changed on a running session.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    if current:
+        return current.rstrip("/")
+    key = spark.sparkContext.applicationId
+    if key not in _LOCAL_WORK_DIRS:
+        _LOCAL_WORK_DIRS[key] = tempfile.mkdtemp(prefix="ledgerline-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_WORK_DIRS[key])
+    return _LOCAL_WORK_DIRS[key]
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -35,3 +35,18 @@ def test_profile_columns_counts_nan_as_missing(spark):
 
 def test_run_folders_live_under_the_checkpoint_folder(spark):
     assert new_run_dir(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_work_folder_without_a_checkpoint_setting(monkeypatch, spark):
+    from ledgerline import session as session_module
+
+    real_get = spark.conf.get
+
+    def without_checkpoint(key, default=None):
+        return default if key == "spark.checkpoint.dir" else real_get(key, default)
+
+    monkeypatch.setattr(spark.conf, "get", without_checkpoint)
+    first = session_module.shared_work_dir(spark)
+    assert first != real_get("spark.checkpoint.dir")
+    assert first == session_module.shared_work_dir(spark)
+    assert session_module.new_run_dir(spark, "x").startswith(first)
