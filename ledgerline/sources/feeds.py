@@ -55,12 +55,13 @@ def parse_santiago_lines(lines: DataFrame) -> DataFrame:
     are ignored. Adds ``problem`` = ``too_few_fields`` for a line with under four fields.
     """
     data = lines.filter(F.col("line_no") > 1)
-    values = _csv_values(F.col("line"))
-    problem = F.when(csv_field_count(F.col("line")) < 4, F.lit(PROBLEM_TOO_FEW_FIELDS))
     keep = [c for c in data.columns if c != "line"]
-    return data.select(
+    # Parse each line once into a struct, then read the fields from it.
+    parsed = data.select(*keep, "line", _csv_values(F.col("line")).alias("_csv"))
+    problem = F.when(csv_field_count(F.col("line")) < 4, F.lit(PROBLEM_TOO_FEW_FIELDS))
+    return parsed.select(
         *keep,
-        *[F.coalesce(values[f], F.lit("")).alias(f) for f in SANTIAGO_FIELDS],
+        *[F.coalesce(F.col("_csv")[f], F.lit("")).alias(f) for f in SANTIAGO_FIELDS],
         F.col("line"),
         problem.alias("problem"),
     )
