@@ -44,7 +44,13 @@ def csv_field_count(line: Column) -> Column:
 
 
 def _csv_values(line: Column) -> Column:
-    return F.from_csv(line, _CSV_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
+    """The four fields of a CSV line, plus ``_corrupt_record`` set when the parser found a
+    number of fields other than four."""
+    return F.from_csv(
+        line,
+        f"{_CSV_SCHEMA}, _corrupt_record STRING",
+        {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+    )
 
 
 def parse_santiago_lines(lines: DataFrame) -> DataFrame:
@@ -58,7 +64,9 @@ def parse_santiago_lines(lines: DataFrame) -> DataFrame:
     keep = [c for c in data.columns if c != "line"]
     # Parse each line once into a struct, then read the fields from it.
     parsed = data.select(*keep, "line", _csv_values(F.col("line")).alias("_csv"))
-    problem = F.when(csv_field_count(F.col("line")) < 4, F.lit(PROBLEM_TOO_FEW_FIELDS))
+    # Only lines the parser flagged can be short, so the field count runs on those alone.
+    flagged = F.col("_csv._corrupt_record").isNotNull()
+    problem = F.when(flagged & (csv_field_count(F.col("line")) < 4), F.lit(PROBLEM_TOO_FEW_FIELDS))
     return parsed.select(
         *keep,
         *[F.coalesce(F.col("_csv")[f], F.lit("")).alias(f) for f in SANTIAGO_FIELDS],
