@@ -60,10 +60,10 @@ def encode(text: Column, bpe: ByteBpe) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [bpe.encoding.encode_ordinary(t or "") for t in texts.to_pylist()]
+        # One text at a time becomes Python integers, which take nine times the memory.
+        found = [np.array(bpe.encoding.encode_ordinary(t.as_py() or ""), np.int32) for t in texts]
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
-        flat = np.fromiter((i for x in found for i in x), np.int32, offsets[-1])
-        return pa.ListArray.from_arrays(offsets, flat)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.int32)]))
 
     return ids(text)
 
