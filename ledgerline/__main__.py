@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "daily":
         daily_load(spark, feeds, rates, args.root, processing_date(args.proc_date), lenient=args.lenient, retries=args.retries)
     elif args.job == "backfill":
-        backfill_daily_loads(spark, feeds, rates, args.root, lenient=args.lenient)
+        backfill_daily_loads(spark, feeds, rates, args.root, lenient=args.lenient, retries=args.retries)
     else:
         queries = start_landing_stream(
             spark,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _DIGITS = "[0-9](?:_?[0-9])*+"
 AMOUNT_PATTERN = (
     "^[+-]?(?:(?i:nan|inf|infinity)"
-    f"|(?:{_DIGITS}(?:\\.(?:{_DIGITS})?)?|\\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?)$"
+    f"|(?:{_DIGITS}(?:\\.(?:{_DIGITS})?)?|\\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?)\\z"
 )
 
 _JAVA_EXPONENT = "^-?([0-9])\\.([0-9]+)E(-?[0-9]+)$"
@@ -72,8 +72,8 @@ def round_half_even_3(x) -> Column:
 
     ``y = x * 1000`` is rounded; Dekker's split of ``x`` gives the exact error of that
     product, which decides the direction whenever ``y`` lands exactly on a half. NaN,
-    infinities and magnitudes beyond 4e12 (where no fraction below 0.001 is left to
-    round) are returned unchanged.
+    infinities and magnitudes from 2**43 (where doubles are more than 0.001 apart) are
+    returned unchanged.
     """
     x = _col(x)
     y = x * F.lit(1000.0)
@@ -82,7 +82,7 @@ def round_half_even_3(x) -> Column:
     err = (hi * F.lit(1000.0) - y) + (x - hi) * F.lit(1000.0)
     is_half = (y - F.floor(y).cast("double")) == F.lit(0.5)
     return (
-        F.when(F.isnan(x) | (F.abs(x) >= F.lit(4e12)), x)
+        F.when(F.isnan(x) | (F.abs(x) >= F.lit(float(2**43))), x)
         .when(is_half & (err != F.lit(0.0)), (y + F.signum(err) * F.lit(0.5)) / F.lit(1000.0))
         .otherwise(F.rint(y) / F.lit(1000.0))
     )

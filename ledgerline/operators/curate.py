@@ -73,9 +73,11 @@ def checked_rates(rates: DataFrame) -> DataFrame:
             F.col("has_bad_factor"),
             F.raise_error(F.concat(F.lit("missing or non-numeric rate for currency "), F.col("codigo_moneda"))),
         )
-        .otherwise(F.col("factor_usd"))
+        .otherwise(F.lit(True))
     )
-    return table.select("codigo_moneda", guard.cast("double").alias("factor_usd"))
+    # As a filter that the optimizer may not move, the check runs whatever columns are kept.
+    pinned = F.spark_partition_id() >= F.lit(0)
+    return table.filter(pinned & guard.cast("boolean")).select("codigo_moneda", "factor_usd")
 
 
 def _usd(amount: Column, factor: Column, n_factors: Column, currency: Column) -> Column:

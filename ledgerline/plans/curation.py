@@ -5,21 +5,17 @@ aggregation by transaction id with a map-side partial step, a broadcast lookup o
 (checked, small) rate table, projection, write. The dead letters are a second scan of
 the same partition with the opposite filter; no shuffle at all.
 
-Gold and dead letters are written as two concurrent jobs. Gold is the side that can fail
-(a surviving row whose currency has no rate); if it does, the day's dead letters are
-cleared as well once both jobs have ended, so the day is never left half old and half
-new.
+Gold is written first. It is the side that can fail (a surviving row whose currency has no
+rate); if it does, both the day's gold and its dead letters stay as they were.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.clock import processing_date
 from ledgerline.operators.curate import curate, dead_letters
-from ledgerline.schemas import DEAD_LETTER_SCHEMA, ERRORS_DIR, GOLD_DIR, STAGING_COLUMNS, STAGING_DIR
+from ledgerline.schemas import ERRORS_DIR, GOLD_DIR, STAGING_COLUMNS, STAGING_DIR
 from ledgerline.sources.layers import (
     read_layer,
     read_partition,
@@ -46,16 +42,8 @@ def curate_day(
     staged = read_staging_day(spark, root, day)
     gold = curate(staged, rates, dedup=dedup, reject_non_finite=reject_non_finite)
     letters = dead_letters(staged, reject_non_finite=reject_non_finite)
-    # The two outputs are independent jobs over the same partition: run them side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        gold_job = pool.submit(replace_partition, gold, root, GOLD_DIR, day)
-        letters_job = pool.submit(replace_partition, letters, root, ERRORS_DIR, day)
-        wait([gold_job, letters_job])
-    if gold_job.exception() is not None:
-        replace_partition(spark.createDataFrame([], DEAD_LETTER_SCHEMA), root, ERRORS_DIR, day)
-        raise gold_job.exception()
-    if letters_job.exception() is not None:
-        raise letters_job.exception()
+    replace_partition(gold, root, GOLD_DIR, day)
+    replace_partition(letters, root, ERRORS_DIR, day)
     return read_partition(spark, root, GOLD_DIR, day)
 
 

@@ -8,15 +8,17 @@ even by empty output); other days are never touched.
 
 ``backfill_daily_loads`` runs the daily load for every landing day in order, records
 each day's outcome durably in ``root/_runs``, and carries on past a failed day. Started
-again after a stop, it skips the days recorded as finished and redoes any day that was
-running, from a clean partition.
+again, it skips the days that succeeded and redoes those that failed or were running.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from threading import BoundedSemaphore
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,7 +80,9 @@ def run_records(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType(RUN_RECORD_SCHEMA.fields + [T.StructField("proc_date", T.StringType(), True)])
     try:
         return spark.read.schema(schema).json(layer_dir(root, RUNS_DIR))
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -89,31 +93,45 @@ def backfill_daily_loads(
     root: str,
     days: list[str] | None = None,
     lenient: bool = False,
-    retries: int = 0,
+    retries: int = 3,
     on_day_start: Callable[[str], None] | None = None,
+    days_at_once: int = 4,
 ) -> DataFrame:
-    """Run :func:`daily_load` for each day in ascending order, resuming after a stop.
+    """Run :func:`daily_load` for each day, resuming after a stop.
 
-    ``days`` defaults to every landing day of ``feeds``. A day with a recorded outcome is
-    skipped; any other day is run from the start (its partitions are overwritten), its
-    outcome is recorded after it ends, and a failure does not stop the other days.
-    ``on_day_start`` is called with each day about to run. Returns the gold of all
+    ``days`` defaults to every landing day of ``feeds``. Days start in ascending order, up to
+    ``days_at_once`` side by side: each writes partitions of its own. A day recorded as
+    succeeded is skipped; any other day is run from the start, its outcome is recorded after
+    it ends, and a failure does not stop the other days. ``on_day_start`` is called with each
+    day about to run; if it raises, no further day starts. Returns the gold of all
     successful days, with ``proc_date``.
     """
     todo = sorted(days if days is not None else feeds.days())
     rates = rate_lookup(rates)
-    finished = {r.proc_date for r in run_records(spark, root).select("proc_date").collect()}
-    for day in todo:
-        if day in finished:
-            continue
-        if on_day_start is not None:
-            on_day_start(day)
+    succeeded = run_records(spark, root).filter(F.col("status") == SUCCEEDED).select("proc_date")
+    finished = {r.proc_date for r in succeeded.collect()}
+
+    def run(day: str) -> None:
         try:
             daily_load(spark, feeds, rates, root, day, lenient=lenient, retries=retries)
         except Exception as exc:
-            _record(spark, root, day, FAILED, str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__)
+            _record(spark, root, day, FAILED, str(exc) or type(exc).__name__)
         else:
             _record(spark, root, day, SUCCEEDED, None)
+
+    free = BoundedSemaphore(days_at_once)
+    with ThreadPoolExecutor(max_workers=days_at_once) as pool:
+        jobs = []
+        for day in todo:
+            if day in finished:
+                continue
+            free.acquire()
+            if on_day_start is not None:
+                on_day_start(day)
+            jobs.append(pool.submit(run, day))
+            jobs[-1].add_done_callback(lambda _: free.release())
+    for job in jobs:
+        job.result()
     succeeded = run_records(spark, root).filter(F.col("status") == SUCCEEDED).select("proc_date")
     gold = read_layer(spark, root, GOLD_DIR)
     return gold.join(succeeded, "proc_date", "left_semi").select(*gold.columns)

@@ -47,9 +47,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     and registered as the context's checkpoint directory; the setting itself cannot be
     changed on a running session.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     key = spark.sparkContext.applicationId
     if key not in _LOCAL_WORK_DIRS:
         _LOCAL_WORK_DIRS[key] = tempfile.mkdtemp(prefix="ledgerline-")

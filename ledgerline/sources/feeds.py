@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.amounts import python_float_text
+from ledgerline.functions.amounts import python_float_text, trim_blanks
 from ledgerline.schemas import (
     BUENOS_AIRES_KEYS,
     PROBLEM_MISSING_KEY,
@@ -66,7 +66,9 @@ def parse_santiago_lines(lines: DataFrame) -> DataFrame:
     parsed = data.select(*keep, "line", _csv_values(F.col("line")).alias("_csv"))
     # Only lines the parser flagged can be short, so the field count runs on those alone.
     flagged = F.col("_csv._corrupt_record").isNotNull()
-    problem = F.when(flagged & (csv_field_count(F.col("line")) < 4), F.lit(PROBLEM_TOO_FEW_FIELDS))
+    # A blank line has one field, but the parser takes it for no record at all.
+    short = (flagged & (csv_field_count(F.col("line")) < 4)) | (trim_blanks("line") == "")
+    problem = F.when(short, F.lit(PROBLEM_TOO_FEW_FIELDS))
     return parsed.select(
         *keep,
         *[F.coalesce(F.col("_csv")[f], F.lit("")).alias(f) for f in SANTIAGO_FIELDS],
@@ -90,52 +92,49 @@ def json_kind(value: Column, value_type: Column) -> Column:
     )
 
 
-# A top-level JSON number given for the amount key, as written on the line.
-_TOTAL_NUMBER = '[{,]\\s*"total"\\s*:\\s*(-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\\s*[,}]'
+_JSON_KEYS = ", ".join(f"{key} VARIANT" for key in BUENOS_AIRES_KEYS)
 
 
 def json_total_text(value: Column, value_type: Column, token: Column) -> Column:
     """Text of the mixed-type amount, spelt as Python's ``str`` of the decoded value.
 
-    ``value_type`` is ``schema_of_variant(value)`` and ``token`` the number as written on
-    the line (empty when the value is not a number), both computed once beforehand.
+    ``value_type`` is ``schema_of_variant(value)`` and ``token`` the value as JSON text, both
+    computed once beforehand; the token of a whole number keeps all its digits.
     Strings keep their decoded text, ``true`` becomes ``True``, null becomes ``None``. A
     number written with a point or an exponent is a float to Python (``61685.00`` gives
     ``61685.0``) and takes Python's float spelling; other numbers keep their digits.
     """
-    is_integer_type = value_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    is_float = token.rlike("[.eE]") | ((token == F.lit("")) & ~is_integer_type)
-    as_integer = F.coalesce(
-        F.when(token != F.lit(""), token.try_cast("decimal(38,0)").cast("string")),
-        F.variant_get(value, "$", "string"),
-    )
+    is_float = token.rlike("[.eE]")
     return (
         F.when(F.is_variant_null(value), F.lit("None"))
         .when(value_type == F.lit("BOOLEAN"), F.when(F.variant_get(value, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
         .when(value_type == F.lit("STRING"), F.variant_get(value, "$", "string"))
         .when(value_type.startswith("OBJECT") | value_type.startswith("ARRAY"), F.to_json(value))
         .when(is_float, python_float_text(F.variant_get(value, "$", "double")))
-        .otherwise(as_integer)
+        # Python reads -0 as the integer 0.
+        .otherwise(F.when(token == "-0", F.lit("0")).otherwise(token))
     )
 
 
 def json_number_token(line: Column) -> Column:
-    """The amount as written on the line when it is a JSON number; '' otherwise."""
-    return F.regexp_extract(line, _TOTAL_NUMBER, 1)
+    """The line's own ``total`` as JSON text (not one inside a nested object)."""
+    return F.from_json(line, "total STRING")["total"]
+
 
+def json_object_shape(line: Column) -> Column:
+    """True when a line is exactly one JSON object.
 
-def json_object_shape(line: Column, parsed: Column) -> Column:
-    """True when a line parsed as JSON and is one object: it starts with ``{`` and ends
-    with ``}`` (blanks aside), which also refuses text trailing after the object."""
-    body = F.btrim(line, F.lit(" \t\n\r"))
-    return parsed.isNotNull() & body.startswith("{") & body.endswith("}")
+    As the first of two elements of an array, the line must end where its object ends: a
+    second object or trailing text makes the array invalid or longer.
+    """
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",0]")), "array<string>")
+    return F.coalesce((F.size(elements) == 2) & F.get(elements, F.lit(0)).startswith("{"), F.lit(False))
 
 
 def parse_json_fields(line: Column) -> dict[str, Column]:
-    """Variant-based view of one JSON line: the parsed value and each required key."""
-    v = F.try_parse_json(line)
-    keys = {k: F.try_variant_get(v, f"$.{k}", "variant") for k in BUENOS_AIRES_KEYS}
-    return {"variant": v, **keys}
+    """The required keys of one JSON line as variants; the last value of a repeated key counts."""
+    fields = F.from_json(line, _JSON_KEYS)
+    return {k: fields[k] for k in BUENOS_AIRES_KEYS}
 
 
 def parse_buenos_aires_lines(lines: DataFrame) -> DataFrame:
@@ -150,12 +149,12 @@ def parse_buenos_aires_lines(lines: DataFrame) -> DataFrame:
     second projection, so the JSON text is not parsed again for every derived field.
     """
     keep = [c for c in lines.columns if c != "line"]
-    parsed = lines.select(*keep, "line", F.try_parse_json(F.col("line")).alias("_v"))
+    parsed = lines.select(*keep, "line", F.from_json("line", _JSON_KEYS).alias("_v"))
     with_keys = parsed.select(
         *keep,
         "line",
-        json_object_shape(F.col("line"), F.col("_v")).alias("_object"),
-        *[F.try_variant_get(F.col("_v"), f"$.{k}", "variant").alias(f"_k_{k}") for k in BUENOS_AIRES_KEYS],
+        json_object_shape(F.col("line")).alias("_object"),
+        *[F.col("_v")[k].alias(f"_k_{k}") for k in BUENOS_AIRES_KEYS],
     )
     missing = None
     for k in BUENOS_AIRES_KEYS:
@@ -247,7 +246,15 @@ def read_santiago_files(spark: SparkSession, path: str) -> DataFrame:
     any line whose field count is not four; that text decides whether it is short.
     """
     raw = santiago_csv_reader(spark.read.schema(SANTIAGO_FILE_SCHEMA)).csv(path)
-    return santiago_from_csv_reader(raw)
+    # The CSV reader skips blank lines; a text scan brings them back as the short lines they are.
+    blank = spark.read.text(path).where(trim_blanks("value") == "").select(
+        _file_name().alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        *[F.lit("").alias(f) for f in SANTIAGO_FIELDS],
+        F.col("value").alias("line"),
+        F.lit(PROBLEM_TOO_FEW_FIELDS).alias("problem"),
+    )
+    return santiago_from_csv_reader(raw).unionByName(blank)
 
 
 def read_buenos_aires_files(spark: SparkSession, path: str) -> DataFrame:

@@ -8,15 +8,15 @@ Layout (Hive-style, the day is in the path and not in the rows)::
     ROOT/quarantine/proc_date=D/part-*.json    structurally broken feed lines
     ROOT/_runs/proc_date=D/part-*.json         outcome of each day's run
 
-A day is replaced by overwriting its own directory, which clears it even when the new
-output is empty and leaves every other day untouched. A day is read from its own
+A day is replaced when the job that writes it commits, even by empty output; a failed job
+changes nothing, and every other day stays untouched. A day is read from its own
 directory too, so a day that was never written fails the read instead of returning
 nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,12 +58,16 @@ def _writer(df: DataFrame, layer: str):
 def replace_partition(df: DataFrame, root: str, layer: str, day: str) -> str:
     """Write ``df`` as the whole content of one day of one layer, replacing what was there.
 
-    The day's directory itself is overwritten: an empty ``df`` leaves an empty but
-    readable day, and other days are never touched.
+    The new files are swapped in when the job commits, so a failing job leaves the day as it
+    was. An empty ``df`` leaves an empty but readable day; other days are never touched.
     """
     path = partition_dir(root, layer, day)
     cols = [f.name for f in LAYER_SCHEMAS[layer].fields]
-    _writer(df.select(*cols), layer).save(path)
+    seen = Observation()
+    rows = df.select(*cols).observe(seen, F.count(F.lit(1)).alias("rows")).withColumn("proc_date", F.lit(day))
+    _writer(rows, layer).option("partitionOverwriteMode", "dynamic").partitionBy("proc_date").save(layer_dir(root, layer))
+    if not seen.get["rows"]:
+        _writer(df.sparkSession.createDataFrame([], LAYER_SCHEMAS[layer]), layer).save(path)
     return path
 
 
