@@ -20,7 +20,7 @@ from ledgerline.operators.contract import validate_contract as _validate
 from ledgerline.operators.curate import GOLD_OF_ALL_DAYS_SQL as _GOLD
 from ledgerline.operators.curate import VALID_ROWS_SQL as _VALID
 from ledgerline.operators.curate import curate, dead_letters
-from ledgerline.plans import feed_reports, gold_reports, staging_reports
+from ledgerline.plans import feed_reports, gold_reports, revenue_reports, staging_reports
 from ledgerline.plans.curation import curate_all_days as _curate_all_days
 from ledgerline.plans.curation import curate_day
 from ledgerline.plans.current_table import merge_into_current
@@ -200,6 +200,18 @@ def usd_sales_by_city_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_reports.usd_sales_by_city_day(_gold(spark, tables_dir))
 
 
+def usd_daily_totals_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_reports.usd_daily_totals_by_feed(_staged(spark, tables_dir), _rates(spark, tables_dir))
+
+
+def usd_lost_without_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_reports.usd_lost_without_id(_staged(spark, tables_dir), _rates(spark, tables_dir))
+
+
+def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_reports.dead_letter_replay(_staged(spark, tables_dir), read_table(spark, tables_dir, "correcciones"))
+
+
 def usd_by_currency_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_reports.usd_by_currency_day(_staged(spark, tables_dir), _rates(spark, tables_dir))
 
