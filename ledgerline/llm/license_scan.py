@@ -105,7 +105,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     drift = F.when(F.col("found.exact"), 0).otherwise(DRIFT)
     is_new = F.col("diagonal") - F.lag("diagonal").over(by_place) > drift
     merged = (
-        votes.withColumn("is_new", is_new.cast("int"))
+        votes.withColumn("is_new", F.coalesce(is_new, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("is_new").over(by_place))
         .groupBy("id", "found", "span")
         .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"))
