@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_bpe import ByteBpe, decode, encode_documents
+from ledgerline.llm.byte_bpe import ByteBpe, encode_documents
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import BROADCAST_IDS, near_duplicate_classes
 from ledgerline.llm.secret_scan import masked
@@ -45,9 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    bpe = ByteBpe.load()
-    tokens = encode_documents(docs, bpe)
-    return tokens.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), decode(F.col("tokens"), bpe).cast("string").alias("text"))
+    tokens = encode_documents(docs, ByteBpe.load())
+    return tokens.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [

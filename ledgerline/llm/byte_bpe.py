@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,14 @@ class ByteBpe:
     def bytes_of(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self.tokens.items()}
 
+    def join(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, ids))
+
+
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
+
 
 def encode(text: Column, bpe: ByteBpe) -> Column:
     """Token ids of a text that is short enough to be encoded at once; null counts as empty."""
@@ -62,8 +71,7 @@ def encode(text: Column, bpe: ByteBpe) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         # One text at a time becomes Python integers, which take nine times the memory.
         found = [np.array(bpe.encoding.encode_ordinary(t.as_py() or ""), np.int32) for t in texts]
-        offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.int32)]))
+        return _lists(found)
 
     return ids(text)
 
@@ -73,12 +81,26 @@ def decode(tokens: Column, bpe: ByteBpe) -> Column:
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        look = bpe.bytes_of.__getitem__
-        return pa.array([b"".join(map(look, x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else ())) for x in lists], pa.binary())
+        return pa.array([bpe.join(x.values.to_pylist() if x.is_valid else ()) for x in lists], pa.binary())
 
     return joined(tokens)
 
 
+def _round_trip(text: Column, bpe: ByteBpe) -> Column:
+    """Token ids of a text and the bytes they decode to, in one pass over the texts."""
+
+    @F.arrow_udf("struct<tokens:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids, decoded = [], []
+        for text in texts:
+            found = bpe.encoding.encode_ordinary(text.as_py() or "")
+            ids.append(np.array(found, np.int32))
+            decoded.append(bpe.join(found))
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(decoded, pa.binary())], ["tokens", "decoded"])
+
+    return both(text)
+
+
 def _boundaries(pattern: str) -> Column:
     """Pre-token boundaries of a chunk within the stretch that it shares with its neighbours."""
 
@@ -114,7 +136,9 @@ def _encode_long(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every document's whole text: one row ``(id, tokens)`` per input row.
+    """Token ids of every document's whole text, and the bytes that the ids decode to.
+
+    Returns one row ``(id, tokens, decoded)`` per input row.
 
     Null and empty texts have no tokens. Long texts with the same id must be copies of each other;
     each of their rows gets the tokens. Other columns are ignored.
@@ -123,5 +147,6 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text
     is_long = F.length("text") > CHUNK_CHARS
     long = written(texts.where(is_long), "long-texts")
     encoded = long.select("id").join(_encode_long(long.dropDuplicates(["id"]), bpe), "id")
-    short = texts.where(~is_long).select("id", encode(F.col("text"), bpe).alias("tokens"))
-    return short.union(encoded).withColumnRenamed("id", id_col)
+    encoded = encoded.select("id", "tokens", decode(F.col("tokens"), bpe))
+    short = texts.where(~is_long).select("id", _round_trip(F.col("text"), bpe).alias("both"))
+    return short.select("id", "both.tokens", "both.decoded").union(encoded).withColumnRenamed("id", id_col)

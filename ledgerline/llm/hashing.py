@@ -50,8 +50,7 @@ class _Powers:
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case UTF-8 bytes of a text column, and where each text starts and ends."""
-    texts = pc.utf8_lower(pc.fill_null(pc.cast(texts, pa.large_string()), ""))
+    """UTF-8 bytes of a text column without nulls, and where each text starts and ends."""
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds
@@ -82,12 +81,14 @@ def word_slices(
     """
     if not len(texts):
         return
-    data, bounds = text_buffers(texts)
+    texts = pc.fill_null(pc.cast(texts, pa.large_string()), "")
+    _, sizes = text_buffers(texts)
     first = 0
     while first < len(texts):
-        end = int(np.searchsorted(bounds, bounds[first] + slice_bytes, "right")) - 1
+        end = int(np.searchsorted(sizes, sizes[first] + slice_bytes, "right")) - 1
         end = min(max(end, first + 1), len(texts))
-        hashes, row = _words(data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first], prefixes)
+        data, bounds = text_buffers(pc.utf8_lower(texts.slice(first, end - first)))
+        hashes, row = _words(data[bounds[0] : bounds[-1]], bounds - bounds[0], prefixes)
         yield first, end, hashes, row
         first = end
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_bpe import ByteBpe, decode, encode_documents
+from ledgerline.llm.byte_bpe import ByteBpe, encode_documents
 from ledgerline.llm.license_scan import scan_licenses
 from ledgerline.llm.main_text import main_text, train_labeller
 from ledgerline.llm.mixing import mix_sources
@@ -35,13 +35,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    bpe = ByteBpe.load()
-    tokens = encode_documents(read_table(spark, tables_dir, "documents"), bpe)
+    tokens = encode_documents(read_table(spark, tables_dir, "documents"), ByteBpe.load())
     return tokens.select(
         "doc_id",
         F.size("tokens").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("tokens"), bpe), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
