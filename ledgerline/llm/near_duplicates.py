@@ -21,6 +21,13 @@ THRESHOLD = 0.8
 # 20 bands of 5 coordinates: a pair at similarity 0.8 shares a band with probability 0.9996.
 BANDS = 20
 BAND_ROWS = 5
+# Where a bucket holds texts that its hub did not join, longer bands find the pairs left to check:
+# at similarity 0.8 they miss one pair in 8,000, and few pairs below it share one.
+FINE_BANDS = 80
+FINE_BAND_ROWS = 10
+# Of a sketch's 256 bits, 230 agree on average at similarity 0.8, with a deviation of 5.
+SKETCH_WORDS = 4
+BIT_DEVIATIONS = 6
 # Ids (8 bytes each) that are sent to every task at most; beyond, the join shuffles.
 BROADCAST_IDS = 1_000_000
 
@@ -32,6 +39,14 @@ def _per_row(values: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def _band_keys(signature: np.ndarray, bands: int, band_rows: int) -> np.ndarray:
+    """One hash per row and band of a signature's coordinates."""
+    key = np.zeros((len(signature), bands), np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
+    for j in range(band_rows):
+        key = mix64(key * np.uint64(3) + signature[:, j::band_rows])
+    return key
+
+
 def _sign(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, band_rows: int, by_count: bool):
     """(id, text, digest) to (id, content, buckets)."""
     for batch in batches:
@@ -40,9 +55,7 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, band_rows
             element, row, count = distinct_in_rows(*shingle_hashes(words, row, shingle))
             weight = count if by_count else np.ones(len(element))
             signature = dart_signatures(element, weight, row, n, bands * band_rows)
-            key = np.zeros((n, bands), np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
-            for j in range(band_rows):
-                key = mix64(key * np.uint64(3) + signature[:, j::band_rows])
+            key = _band_keys(signature, bands, band_rows)
             full = np.bincount(row, minlength=n) > 0
             content = np.empty((n, 2), np.uint64)
             tagged = mix64(element + (count if by_count else np.zeros(1)).astype(np.uint64) * np.uint64(1 << 41))
@@ -73,6 +86,30 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int):
             )
 
 
+def _fine_buckets(batches: Iterator[pa.RecordBatch], rows: int = 256):
+    """(id, component, shingles) to (id, component, size, sketch, buckets) with longer bands."""
+    for whole in batches:
+        for first in range(0, whole.num_rows, rows):
+            batch = whole.slice(first, rows)
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(2)]
+            sizes = np.array([len(x) for x in sets])
+            element, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            signature = dart_signatures(element, np.ones(len(element)), row, len(sets), FINE_BANDS * FINE_BAND_ROWS)
+            bits = (mix64(signature[:, : 64 * SKETCH_WORDS]) & np.uint64(1)).astype(np.uint8)
+            sketch = np.packbits(bits, axis=1).view(np.int64)
+            keys = _band_keys(signature, FINE_BANDS, FINE_BAND_ROWS).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    batch.column(1),
+                    pa.array(sizes, pa.int64()),
+                    pa.FixedSizeListArray.from_arrays(sketch.ravel(), SKETCH_WORDS).cast(pa.list_(pa.int64())),
+                    pa.FixedSizeListArray.from_arrays(keys.ravel(), FINE_BANDS).cast(pa.list_(pa.int64())),
+                ],
+                ["id", "component", "size", "sketch", "buckets"],
+            )
+
+
 def _check(batches: Iterator[pa.RecordBatch], threshold: float):
     """Keep pairs whose shingle sets are at least ``threshold`` similar."""
     for batch in batches:
@@ -88,6 +125,51 @@ def _check(batches: Iterator[pa.RecordBatch], threshold: float):
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose shingles are at least ``threshold`` similar."""
+    return (
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .select("a", "b", "of_a", "of_b")
+        .mapInArrow(partial(_check, threshold=threshold), "a long, b long")
+    )
+
+
+def _unchecked_pairs(members: DataFrame, joined: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that may be similar among texts that share a bucket but not yet a component.
+
+    Such texts get longer bands. In each of the new buckets, the texts outside its largest component
+    meet those of other components, unless their sizes or sketches rule the pair out.
+    """
+    placed = members.join(joined, F.col("rep") == F.col("node"), "left").select(
+        "bucket", "rep", F.coalesce("component", "rep").alias("component")
+    )
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    open_texts = placed.join(mixed.where("least < most"), "bucket").select(F.col("rep").alias("id"), "component").distinct()
+    fine = written(
+        open_texts.join(sets, "id").mapInArrow(
+            _fine_buckets, "id long, component long, size long, sketch array<bigint>, buckets array<bigint>"
+        ),
+        "fine",
+    )
+    spread = fine.select("id", "component", "size", "sketch", F.explode("buckets").alias("bucket"))
+    shares = spread.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    main = shares.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("k"))
+    spread = spread.join(main.where("k > 1").select("bucket", "main"), "bucket")
+    a, b = spread.where("component <> main").alias("a"), spread.alias("b")
+    bits, agree = 64 * SKETCH_WORDS, (1 + threshold) / 2
+    least_bits = bits * agree - BIT_DEVIATIONS * (bits * agree * (1 - agree)) ** 0.5
+    differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
+    return (
+        a.join(b, "bucket")
+        .where(F.col("a.component") != F.col("b.component"))
+        .where(F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size"))
+        .where(differing <= bits - least_bits)
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -107,9 +189,10 @@ def near_duplicate_classes(
     shingle. A repeated row falls into the class of its copy; an empty table gives an empty result.
 
     Texts with equal shingles are first folded into one. The rest meet in the buckets of their
-    signatures' bands. In each bucket every text is checked against one hub only, the member that
+    signatures' bands. In each bucket every text is first checked against one hub, the member that
     shares most buckets with others (in a family of edited copies, the text the copies stem from),
-    so the pairs grow with the members, not with their square.
+    which joins most families with as many checks as members. Texts that still share a bucket with
+    another component then meet the members of those components in the buckets of longer bands.
     """
     columns = [F.col(id_col).alias("id"), F.col(text_col).alias("text")]
     signed = written(
@@ -139,12 +222,9 @@ def near_duplicate_classes(
         .dropDuplicates(["id"]),
         "shingles",
     )
-    links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .select("a", "b", "of_a", "of_b")
-        .mapInArrow(partial(_check, threshold=threshold), "a long, b long")
-    )
+    joined = written(connected_components(_similar(pairs, sets, threshold)), "joined")
+    rest = written(_unchecked_pairs(members, joined, sets, threshold), "rest")
+    links = joined.toDF("a", "b").union(_similar(rest, sets, threshold))
     classes = folded.join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
         "content", F.coalesce("component", "rep").alias("class_id")
     )
