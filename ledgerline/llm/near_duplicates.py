@@ -138,8 +138,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def _unchecked_pairs(members: DataFrame, joined: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs that may be similar among texts that share a bucket but not yet a component.
 
-    Such texts get longer bands. In each of the new buckets, the texts outside its largest component
-    meet those of other components, unless their sizes or sketches rule the pair out.
+    Such texts get longer bands. In each of the new buckets, one of the texts outside its largest
+    component, drawn anew for every bucket, meets all members of other components, unless sizes or
+    sketches rule the pair out. So the pairs grow with the members here too.
     """
     placed = members.join(joined, F.col("rep") == F.col("node"), "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("component")
@@ -156,7 +157,9 @@ def _unchecked_pairs(members: DataFrame, joined: DataFrame, sets: DataFrame, thr
     shares = spread.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     main = shares.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("k"))
     spread = spread.join(main.where("k > 1").select("bucket", "main"), "bucket")
-    a, b = spread.where("component <> main").alias("a"), spread.alias("b")
+    turn = F.struct(F.xxhash64("bucket", "id").alias("turn"), "id", "component", "size", "sketch")
+    hubs = spread.where("component <> main").groupBy("bucket").agg(F.min(turn).alias("hub")).select("bucket", "hub.*")
+    a, b = hubs.alias("a"), spread.alias("b")
     bits, agree = 64 * SKETCH_WORDS, (1 + threshold) / 2
     least_bits = bits * agree - BIT_DEVIATIONS * (bits * agree * (1 - agree)) ** 0.5
     differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
@@ -192,7 +195,8 @@ def near_duplicate_classes(
     signatures' bands. In each bucket every text is first checked against one hub, the member that
     shares most buckets with others (in a family of edited copies, the text the copies stem from),
     which joins most families with as many checks as members. Texts that still share a bucket with
-    another component then meet the members of those components in the buckets of longer bands.
+    another component then get a second pass, in the buckets of longer bands and with other hubs. A link
+    is missed only if neither of its texts is a hub in any bucket they share and no chain joins them.
     """
     columns = [F.col(id_col).alias("id"), F.col(text_col).alias("text")]
     signed = written(
