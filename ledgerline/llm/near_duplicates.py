@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -25,9 +25,13 @@ BAND_ROWS = 5
 # at similarity 0.8 they miss one pair in 8,000, and few pairs below it share one.
 FINE_BANDS = 80
 FINE_BAND_ROWS = 10
-# Of a sketch's 256 bits, 230 agree on average at similarity 0.8, with a deviation of 5.
-SKETCH_WORDS = 4
+# Of a sketch's 768 bits, 691 agree on average at similarity 0.8, with a deviation of 8.
+SKETCH_WORDS = 12
 BIT_DEVIATIONS = 6
+# Rounds with new hubs before all remaining members of different components are compared, and
+# the members of a bucket that one task compares with as many others.
+HUB_ROUNDS = 2
+BLOCK = 2000
 # Ids (8 bytes each) that are sent to every task at most; beyond, the join shuffles.
 BROADCAST_IDS = 1_000_000
 
@@ -87,11 +91,11 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int):
 
 
 def _fine_buckets(batches: Iterator[pa.RecordBatch], rows: int = 256):
-    """(id, component, shingles) to (id, component, size, sketch, buckets) with longer bands."""
+    """(id, shingles) to (id, size, sketch, buckets) with longer bands."""
     for whole in batches:
         for first in range(0, whole.num_rows, rows):
             batch = whole.slice(first, rows)
-            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(2)]
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1)]
             sizes = np.array([len(x) for x in sets])
             element, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             signature = dart_signatures(element, np.ones(len(element)), row, len(sets), FINE_BANDS * FINE_BAND_ROWS)
@@ -101,12 +105,11 @@ def _fine_buckets(batches: Iterator[pa.RecordBatch], rows: int = 256):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    batch.column(1),
                     pa.array(sizes, pa.int64()),
                     pa.FixedSizeListArray.from_arrays(sketch.ravel(), SKETCH_WORDS).cast(pa.list_(pa.int64())),
                     pa.FixedSizeListArray.from_arrays(keys.ravel(), FINE_BANDS).cast(pa.list_(pa.int64())),
                 ],
-                ["id", "component", "size", "sketch", "buckets"],
+                ["id", "size", "sketch", "buckets"],
             )
 
 
@@ -135,44 +138,73 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _unchecked_pairs(members: DataFrame, joined: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that may be similar among texts that share a bucket but not yet a component.
-
-    Such texts get longer bands. In each of the new buckets, one of the texts outside its largest
-    component, drawn anew for every bucket, meets all members of other components, unless sizes or
-    sketches rule the pair out. So the pairs grow with the members here too.
-    """
+def _open_texts(members: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
+    """Texts that share a bucket with another component, with their longer bands."""
     placed = members.join(joined, F.col("rep") == F.col("node"), "left").select(
-        "bucket", "rep", F.coalesce("component", "rep").alias("component")
+        "bucket", F.col("rep").alias("id"), F.coalesce("component", "rep").alias("component")
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    open_texts = placed.join(mixed.where("least < most"), "bucket").select(F.col("rep").alias("id"), "component").distinct()
-    fine = written(
-        open_texts.join(sets, "id").mapInArrow(
-            _fine_buckets, "id long, component long, size long, sketch array<bigint>, buckets array<bigint>"
-        ),
-        "fine",
+    ids = placed.join(mixed.where("least < most"), "bucket").select("id").distinct()
+    buckets = ids.join(sets, "id").mapInArrow(_fine_buckets, "id long, size long, sketch array<bigint>, buckets array<bigint>")
+    return written(buckets, "fine")
+
+
+def _mixed_buckets(fine: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with the bucket's largest one
+    (``main``), its number of members ``n`` and how many of them are ``outside`` the largest."""
+    placed = fine.join(joined, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    spread = placed.select("id", "component", "size", "sketch", F.explode("buckets").alias("bucket"))
+    shares = spread.groupBy("bucket", "component").agg(F.count("*").alias("k"))
+    main = shares.groupBy("bucket").agg(
+        F.max_by("component", F.struct("k", "component")).alias("main"),
+        F.sum("k").alias("n"),
+        (F.sum("k") - F.max("k")).alias("outside"),
     )
-    spread = fine.select("id", "component", "size", "sketch", F.explode("buckets").alias("bucket"))
-    shares = spread.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    main = shares.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("k"))
-    spread = spread.join(main.where("k > 1").select("bucket", "main"), "bucket")
-    turn = F.struct(F.xxhash64("bucket", "id").alias("turn"), "id", "component", "size", "sketch")
-    hubs = spread.where("component <> main").groupBy("bucket").agg(F.min(turn).alias("hub")).select("bucket", "hub.*")
-    a, b = hubs.alias("a"), spread.alias("b")
+    return written(spread.join(main.where("outside > 0"), "bucket"), "mixed")
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """Whether rows ``a`` and ``b`` are of different components and neither their sizes nor their
+    sketches rule out that they are similar."""
     bits, agree = 64 * SKETCH_WORDS, (1 + threshold) / 2
     least_bits = bits * agree - BIT_DEVIATIONS * (bits * agree * (1 - agree)) ** 0.5
     differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
     return (
-        a.join(b, "bucket")
-        .where(F.col("a.component") != F.col("b.component"))
-        .where(F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size"))
-        .where(differing <= bits - least_bits)
-        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
-        .distinct()
+        (F.col("a.component") != F.col("b.component"))
+        & (F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size"))
+        & (differing <= bits - least_bits)
     )
 
 
+def _distinct_pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
+def _hub_pairs(mixed: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """In each bucket, one text outside the largest component, drawn anew for every bucket and
+    turn, with all members of other components: about as many pairs as members."""
+    drawn = F.struct(F.xxhash64("bucket", "id", F.lit(turn)).alias("turn"), "id", "component", "size", "sketch")
+    hubs = mixed.where("component <> main").groupBy("bucket").agg(F.min(drawn).alias("hub")).select("bucket", "hub.*")
+    return _distinct_pairs(hubs.alias("a").join(mixed.alias("b"), "bucket").where(_may_be_similar(threshold)))
+
+
+def _all_pairs(mixed: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of different components in each bucket.
+
+    One text of such a pair is outside the largest component. These texts and all members are cut
+    into blocks, and every two blocks meet under a key of their own, so that the comparisons of a
+    large bucket spread over many tasks.
+    """
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    a = mixed.where("component <> main").withColumn("row", own("outside")).withColumn("column", every("n")).alias("a")
+    b = mixed.withColumn("row", every("outside")).withColumn("column", own("n")).alias("b")
+    # Two texts outside the largest component meet twice; one meeting is enough.
+    once = (F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
+    return _distinct_pairs(a.join(b, ["bucket", "row", "column"]).where(once & _may_be_similar(threshold)))
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -195,8 +227,9 @@ def near_duplicate_classes(
     signatures' bands. In each bucket every text is first checked against one hub, the member that
     shares most buckets with others (in a family of edited copies, the text the copies stem from),
     which joins most families with as many checks as members. Texts that still share a bucket with
-    another component then get a second pass, in the buckets of longer bands and with other hubs. A link
-    is missed only if neither of its texts is a hub in any bucket they share and no chain joins them.
+    another component get longer bands and, for some rounds, new hubs. At last all members of
+    different components are compared in each bucket that still holds several. These comparisons
+    grow with the square of a bucket's members where many texts are alike but not similar enough.
     """
     columns = [F.col(id_col).alias("id"), F.col(text_col).alias("text")]
     signed = written(
@@ -227,9 +260,13 @@ def near_duplicate_classes(
         "shingles",
     )
     joined = written(connected_components(_similar(pairs, sets, threshold)), "joined")
-    rest = written(_unchecked_pairs(members, joined, sets, threshold), "rest")
-    links = joined.toDF("a", "b").union(_similar(rest, sets, threshold))
-    classes = folded.join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
+    fine = _open_texts(members, joined, sets)
+    for turn in range(HUB_ROUNDS + 1):
+        mixed = _mixed_buckets(fine, joined)
+        rest = _hub_pairs(mixed, threshold, turn) if turn < HUB_ROUNDS else _all_pairs(mixed, threshold)
+        links = joined.toDF("a", "b").union(_similar(written(rest, "rest"), sets, threshold))
+        joined = written(connected_components(links), "joined")
+    classes = folded.join(joined, F.col("rep") == F.col("node"), "left").select(
         "content", F.coalesce("component", "rep").alias("class_id")
     )
     return signed.join(classes, "content").select(F.col("id").alias(id_col), "class_id")
