@@ -29,7 +29,8 @@ _DATE = re.compile(
     r"(?:19|20)\d\d[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01])"
     r"|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)?\d\d|(?:19|20)\d\d"
 )
-_REPEAT = re.compile(r"(.{1,8}?)\1+")
+# Longest part whose repeats are looked for.
+_LONGEST_PART = 8
 _CASE_OR_LEET_COST = 0.6
 _SEGMENT_COST = 0.3
 
@@ -49,6 +50,9 @@ def guess_cost(password: str) -> float:
         best[end] = min(best[end], cost)
 
     walk_end = 0
+    # For each length of a repeated part, where the characters stop to equal those one part later.
+    # Each end only moves forward, so long values take linear time.
+    same_end = [0] * (_LONGEST_PART + 1)
     for i in range(n):
         here = best[i]
         reach(i + 1, here + single)
@@ -58,9 +62,16 @@ def guess_cost(password: str) -> float:
                 reach(j, here + _SEGMENT_COST + cost + _CASE_OR_LEET_COST * changed)
         if date := _DATE.match(password, i):
             reach(date.end(), here + _SEGMENT_COST + (2.1 if len(date[0]) == 4 else 4.6))
-        if (repeat := _REPEAT.match(password, i)) and len(repeat[0]) > 2:
-            times = len(repeat[0]) // len(repeat[1])
-            reach(repeat.end(), here + _SEGMENT_COST + single * len(repeat[1]) + math.log10(times))
+        for part in range(1, _LONGEST_PART + 1):
+            end = max(same_end[part], i)
+            while end + part < n and password[end] == password[end + part]:
+                end += 1
+            same_end[part] = end
+            times = (end - i) // part + 1
+            if times > 1:
+                if times * part > 2:
+                    reach(i + times * part, here + _SEGMENT_COST + single * part + math.log10(times))
+                break
         if walk_end <= i + 1:
             walk_end = i + 1
             while walk_end < n and (lower[walk_end - 1], lower[walk_end]) in _STEPS:

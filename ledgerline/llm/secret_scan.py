@@ -23,7 +23,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 # Words that announce a credential, with values that may hold any visible character.
 _CONTEXT = re.compile(
     r"(?ai:\b(?:password|passwd|passphrase|passcode|pass|pwd|secret|token|credentials?|auth|api_?key|access_?key|private_?key))"
-    r"""["']?\x20*[:=]\x20*(?:"([^"\n]{6,128})"|'([^'\n]{6,128})'|([^\s"',;]{6,128}))"""
+    r"""["']?\x20*[:=]\x20*(?:"([^"\n]{6,}+)"|'([^'\n]{6,}+)'|([^\s"',;]{6,}+))"""
 )
 
 
