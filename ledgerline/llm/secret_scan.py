@@ -32,7 +32,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
     ``assign``: a credential word with a value of at least 12 characters; ``access``: access key
     ids of at least 18 characters; ``hex``: at least 16 lower-case hexadecimal digits;
-    ``password``: other values after a credential word that take many guesses.
+    ``password``: values after a credential word that take many guesses, unless one of the other
+    spans covers the whole value.
     """
     found = [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "AKIA" in text:
@@ -43,7 +44,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         known = sorted((start, end) for _, start, end in found)
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a < end and start < b for a, b in known) and guess_cost(text[start:end]) >= HARD_TO_GUESS:
+            if not any(a <= start and end <= b for a, b in known) and guess_cost(text[start:end]) >= HARD_TO_GUESS:
                 found.append(("password", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
