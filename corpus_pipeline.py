@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.byte_bpe import ByteBpe, encode_documents
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import BROADCAST_IDS, near_duplicate_classes
-from ledgerline.llm.secret_scan import masked
+from ledgerline.llm.secret_scan import common_words, masked
 from ledgerline.llm.tables import read_table, written
 from ledgerline.llm.toxicity import toxicity, train_toxicity
 from ledgerline.operators.joins import broadcast_if_bounded
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep all documents, with their secrets masked."""
-    return docs.withColumn("text", masked(F.col("text"))).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return docs.withColumn("text", masked(F.col("text"), common_words(docs))).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

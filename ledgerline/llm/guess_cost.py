@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable, Mapping
 
 # Common passwords and words that people build passwords from, most frequent first.
 WORDS = """password admin welcome login letmein qwerty dragon master monkey shadow sunshine princess
@@ -23,7 +24,8 @@ WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "azer
 
 _LEET = str.maketrans("4@3105$7", "aaeiosst")
 _WORD_COST = {word: math.log10(rank + 2) for rank, word in enumerate(WORDS)}
-_LONGEST = max(map(len, WORDS))
+# Longest word of a dictionary that is looked for.
+LONGEST_WORD = 24
 _STEPS = {pair for walk in WALKS for way in (walk, walk[::-1]) for pair in zip(way, way[1:], strict=False)}
 _DATE = re.compile(
     r"(?:19|20)\d\d[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01])"
@@ -40,8 +42,15 @@ def _alphabet(text: str) -> int:
     return size + (33 if re.search(r"[^0-9A-Za-z]", text) else 0)
 
 
-def guess_cost(password: str) -> float:
-    """Power of ten of the guesses needed for a password; 0 for an empty one."""
+def word_costs(ranked: Iterable[str]) -> dict[str, float]:
+    """Costs of further words, most frequent first, and of the common ones."""
+    costs = {word: math.log10(rank + 2) for rank, word in enumerate(ranked)}
+    return costs | {word: min(cost, costs.get(word, cost)) for word, cost in _WORD_COST.items()}
+
+
+def guess_cost(password: str, words: Mapping[str, float] = _WORD_COST) -> float:
+    """Power of ten of the guesses needed for a password; 0 for an empty one. ``words`` is the
+    dictionary, with the cost of each lower-case word."""
     n, lower = len(password), password.lower()
     plain, single = lower.translate(_LEET), math.log10(max(_alphabet(password), 2))
     best = [0.0] + [math.inf] * n
@@ -56,8 +65,8 @@ def guess_cost(password: str) -> float:
     for i in range(n):
         here = best[i]
         reach(i + 1, here + single)
-        for j in range(i + 3, min(n, i + _LONGEST) + 1):
-            if (cost := _WORD_COST.get(plain[i:j])) is not None:
+        for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
+            if (cost := words.get(plain[i:j])) is not None:
                 changed = password[i:j] != plain[i:j]
                 reach(j, here + _SEGMENT_COST + cost + _CASE_OR_LEET_COST * changed)
         if date := _DATE.match(password, i):

@@ -10,7 +10,7 @@ from ledgerline.llm.license_scan import scan_licenses
 from ledgerline.llm.main_text import main_text, train_labeller
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicate_classes
-from ledgerline.llm.secret_scan import KINDS, listed, secret_spans
+from ledgerline.llm.secret_scan import KINDS, common_words, listed, secret_spans
 from ledgerline.llm.tables import read_table
 from ledgerline.llm.toxicity import held_out, toxicity, train_toxicity
 from ledgerline.llm.vector_links import vector_groups
@@ -46,7 +46,8 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets of every document: counts by pattern, and all spans."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+    docs = read_table(spark, tables_dir, "documents")
+    docs = docs.select("doc_id", secret_spans(F.col("text"), common_words(docs)).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return docs.select(
         "doc_id",
