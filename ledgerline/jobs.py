@@ -264,9 +264,9 @@ def scan_lima_parquet(spark: SparkSession, tables_dir: str, day: str = LANDING_D
 
 
 def scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Buenos Aires feed with column types inferred from the data itself."""
-    lines = read_table(spark, tables_dir, BUENOS_AIRES_TABLE)
-    return feed_reports.infer_json_lines(lines)
+    """All three feeds with column types inferred from the data itself."""
+    tables = (SANTIAGO_TABLE, BUENOS_AIRES_TABLE, LIMA_TABLE)
+    return feed_reports.infer_feeds(*(read_table(spark, tables_dir, name) for name in tables))
 
 
 def preview_feed(spark: SparkSession, tables_dir: str, n: int = feed_reports.PREVIEW_ROWS) -> DataFrame:

@@ -5,6 +5,7 @@ All lines, sales and rates here are made up for the tests."""
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ledgerline.operators.curate import checked_rates
 from ledgerline.operators.profile import profile_temporal
 from ledgerline.plans.curation import curate_day
 from ledgerline.plans.daily import backfill_daily_loads, run_records
-from ledgerline.plans.feed_reports import infer_json_lines, parse_sale_timestamp
+from ledgerline.plans.feed_reports import infer_feeds, infer_json_lines, parse_sale_timestamp
 from ledgerline.plans.revenue_reports import dead_letter_replay
 from ledgerline.plans.tables import FeedTables
 from ledgerline.schemas import ERRORS_DIR, GOLD_DIR, STAGING_COLUMNS, STAGING_DIR
@@ -140,3 +141,13 @@ def test_dead_letter_replay(spark):
     corrections = spark.createDataFrame(sent, "id_transaccion string, proc_date string, ciudad string, monto_original string, enviado_at string")
     rows = dead_letter_replay(staged, corrections).collect()
     assert [(r.id_transaccion, r.ciudad, r.monto_original) for r in rows] == [("a", "Lima", "5")]
+
+
+def test_types_are_inferred_for_all_feeds(spark):
+    santiago = spark.createDataFrame([(1, "a,b,c,d"), (2, "7,Santiago,1.5,2026-06-01"), (3, "8,,2,")], "line_no long, line string")
+    buenos_aires = spark.createDataFrame([('{"total":3}',)], "line string")
+    lima = spark.createDataFrame([("2026-06-01", "f", 2.5)], "proc_date string, file_name string, local_value double")
+    rows = infer_feeds(santiago, buenos_aires, lima).collect()
+    assert [r.feed for r in rows] == ["santiago", "santiago", "buenos_aires", "lima"]
+    assert [tuple(r.santiago) for r in rows[:2]] == [(7, "Santiago", 1.5, datetime(2026, 6, 1)), (8, "", 2.0, None)]
+    assert (rows[2].buenos_aires.total, rows[3].lima.local_value, rows[3].santiago) == (3, 2.5, None)
