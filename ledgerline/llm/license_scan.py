@@ -3,7 +3,8 @@
 Every pair of neighbouring words of every document is hashed and joined with the same pairs of the
 templates. A hit votes for a diagonal: the document position minus the template position. A copied
 passage gathers its votes on one diagonal, or on neighbouring ones where words were added or left
-out; those are merged, and a span counts when enough of the template's pairs were hit.
+out; those are merged. A span counts when enough of the template's pairs were hit, each counted once, and
+its words that change a license's meaning are the template's; of overlapping spans the best counts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,13 @@ NOTICES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
+    "licensed under cc by nd 4 0": "cc-by-nd",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
     "licensed under cc by 4 0": "cc-by",
+    "this work is licensed under a creative commons attribution noncommercial": "cc-by-nc",
+    "this work is licensed under a creative commons attribution sharealike": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
     "this work is licensed under a creative commons attribution": "cc-by",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
@@ -36,6 +43,8 @@ NOTICES = {
 # Share of a notice's word pairs that must be hit, and how far merged diagonals may be apart.
 NOTICE_SHARE = 0.8
 DRIFT = 2
+# Words that make another license of a notice: a span must hold those of its template and no others.
+QUALIFIERS = ("nc", "sa", "nd", "noncommercial", "non", "sharealike", "share", "noderivatives", "noderivs", "no", "not", "lesser", "affero")
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -67,6 +76,23 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pairs, schema).select(hashed, "template", "label", "exact", "n_pairs", "at")
 
 
+def _same_qualifiers(span: Column, qualifiers: Column) -> Column:
+    """Whether a span holds the qualifiers of its template and no others. The word after
+    ``attribution`` and what may follow it belongs to the license's name too."""
+    end = span["last"] + 1 + span["template"].contains("attribution").cast("int")
+    inside = F.filter(qualifiers, lambda q: (q["place"] >= span["first"]) & (q["place"] <= end))
+    own = F.array_intersect(F.split(span["template"], " "), F.array(*map(F.lit, QUALIFIERS)))
+    held = F.transform(inside, lambda q: q["word"])
+    return (F.size(F.array_except(held, own)) == 0) & (F.size(F.array_except(own, held)) == 0)
+
+
+def _beats(one: Column, other: Column) -> Column:
+    """Whether two spans overlap and the first matches its template better, or a longer one."""
+    overlap = (one["first"] <= other["last"]) & (other["first"] <= one["last"])
+    better = (one["share"] > other["share"]) | ((one["share"] == other["share"]) & (one["n_pairs"] > other["n_pairs"]))
+    return overlap & better
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licenses named in every document.
 
@@ -83,24 +109,34 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     entries = let(
         words(F.col(text_col)),
         lambda w: F.concat(
-            F.array(F.struct(F.lit(-1).alias("at"), F.size(w).cast("bigint").alias("pair"))),
-            F.transform(w, lambda x, i: F.struct(i.alias("at"), F.xxhash64(x, F.get(w, i + 1)).alias("pair"))),
+            F.array(F.struct(F.lit(-1).alias("at"), F.size(w).cast("bigint").alias("pair"), F.lit(None).cast("string").alias("word"))),
+            F.transform(w, lambda x, i: F.struct(i.alias("at"), F.xxhash64(x, F.get(w, i + 1)).alias("pair"), x.alias("word"))),
         ),
     )
-    pairs = docs.select(F.col(id_col).alias("id"), F.inline(entries).alias("place", "pair"))
+    pairs = docs.select(F.col(id_col).alias("id"), F.inline(entries).alias("place", "pair", "word"))
+    qualifies = F.coalesce(F.col("word").isin(*QUALIFIERS), F.lit(False))
     hits = (
         pairs.join(F.broadcast(templates), "pair", "left")
-        .where("place = -1 or template is not null")
+        .where((F.col("place") == -1) | F.col("template").isNotNull() | qualifies)
         .select(
             "id",
             F.when(F.col("place") == -1, F.col("pair")).alias("n_words"),
-            F.when(F.col("place") >= 0, F.struct("template", "label", "exact", "n_pairs")).alias("found"),
+            F.when((F.col("place") >= 0) & F.col("template").isNotNull(), F.struct("template", "label", "exact", "n_pairs")).alias("found"),
             (F.col("place") - F.col("at")).alias("diagonal"),
+            "at",
+            "place",
+            F.when(qualifies, F.struct("place", "word")).alias("qualifier"),
         )
         # What follows groups by document first, so it needs no other shuffle.
         .repartition("id")
     )
-    votes = hits.groupBy("id", "found", "diagonal").agg(F.count("*").alias("votes"), F.max("n_words").alias("n_words"))
+    votes = hits.groupBy("id", "found", "diagonal").agg(
+        F.collect_set("at").alias("hit"),
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.collect_set("qualifier").alias("qualifiers"),
+        F.max("n_words").alias("n_words"),
+    )
     by_place = Window.partitionBy("id", "found").orderBy("diagonal")
     drift = F.when(F.col("found.exact"), 0).otherwise(DRIFT)
     is_new = F.col("diagonal") - F.lag("diagonal").over(by_place) > drift
@@ -108,17 +144,38 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         votes.withColumn("is_new", F.coalesce(is_new, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("is_new").over(by_place))
         .groupBy("id", "found", "span")
-        .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"))
+        .agg(
+            F.min("diagonal").alias("start"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).alias("votes"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.flatten(F.collect_list("qualifiers")).alias("qualifiers"),
+            F.max("n_words").alias("n_words"),
+        )
     )
     share = F.least(F.col("votes") / F.col("found.n_pairs"), F.lit(1.0))
     base = F.col("found.exact") & (share == 1)
-    labels = lambda where: F.array_join(F.array_sort(F.collect_set(F.when(where, F.col("found.label")))), ",")
-    return merged.groupBy("id").agg(
+    notice = F.struct(share.alias("share"), "found.n_pairs", "first", "last", "found.label", "found.template")
+    listed = lambda labels: F.array_join(F.array_sort(labels), ",")
+    spans = merged.groupBy("id").agg(
         F.max("n_words").alias("n_words"),
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start").cast("bigint"))).alias("first_word"),
         F.max(F.when(base, F.col("start").cast("bigint"))).alias("last_word"),
-        labels(base).alias("base_labels"),
-        labels(base | (~F.col("found.exact") & (share >= NOTICE_SHARE))).alias("labels"),
+        F.collect_set(F.when(base, F.col("found.label"))).alias("base_labels"),
+        F.collect_set(F.when(~F.col("found.exact") & (share >= NOTICE_SHARE), notice)).alias("notices"),
+        F.flatten(F.collect_list("qualifiers")).alias("qualifiers"),
         F.coalesce(F.max(share), F.lit(0.0)).alias("score"),
-    ).withColumnRenamed("id", id_col)
+    )
+    spans = spans.withColumn("notices", F.filter("notices", lambda s: _same_qualifiers(s, F.col("qualifiers"))))
+    best = F.filter("notices", lambda s: ~F.exists("notices", lambda o: _beats(o, s)))
+    return spans.select(
+        F.col("id").alias(id_col),
+        "n_words",
+        "n_base",
+        "first_word",
+        "last_word",
+        listed(F.col("base_labels")).alias("base_labels"),
+        listed(F.array_union("base_labels", F.transform(best, lambda s: s["label"]))).alias("labels"),
+        "score",
+    )
