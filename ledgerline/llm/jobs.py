@@ -10,8 +10,10 @@ from ledgerline.llm.license_scan import scan_licenses
 from ledgerline.llm.main_text import main_text, train_labeller
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicate_classes
+from ledgerline.llm.ranked_search import search_documents
 from ledgerline.llm.secret_scan import KINDS, common_words, listed, secret_spans
 from ledgerline.llm.tables import read_table
+from ledgerline.llm.top_products import top_products, whole_numbers
 from ledgerline.llm.toxicity import held_out, toxicity, train_toxicity
 from ledgerline.llm.vector_links import vector_groups
 
@@ -76,3 +78,14 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate links and group of every vector, and whether it is the one to keep."""
     groups = vector_groups(read_table(spark, tables_dir, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str, scale: int = 256, every: int = 50) -> DataFrame:
+    """The vectors with the largest inner products for one in ``every`` vectors, by id."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", whole_numbers(F.col("embedding"), scale).alias("embedding"))
+    return top_products(vectors.where(F.col("vec_id") % every == 0), vectors)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that rank highest for the text of every benchmark item."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
