@@ -31,6 +31,12 @@ def batch_ingestion_timestamp() -> Column:
     return F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
+def calendar_date(text) -> Column:
+    """The date in a text's first ten characters, if they form a real one as ``YYYY-MM-DD``."""
+    day = F.substring(text, 1, 10)
+    return F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_date(day, "yyyy-MM-dd"))
+
+
 def processing_date(day: str | None = None) -> str:
     """Validate a processing day label (``YYYY-MM-DD``); default is today's UTC date.
 

@@ -21,15 +21,16 @@ from ledgerline.operators.curate import GOLD_OF_ALL_DAYS_SQL as _GOLD
 from ledgerline.operators.curate import VALID_ROWS_SQL as _VALID
 from ledgerline.operators.curate import curate, dead_letters
 from ledgerline.plans import feed_reports, gold_reports, revenue_reports, staging_reports
-from ledgerline.plans.curation import curate_all_days as _curate_all_days
+from ledgerline.plans import curation, gold_history
 from ledgerline.plans.curation import curate_day
-from ledgerline.plans.current_table import merge_into_current
 from ledgerline.plans.daily import backfill_daily_loads as _backfill
 from ledgerline.plans.daily import daily_load as _daily_load
 from ledgerline.plans.ingest import ingest_to_staging as _ingest
 from ledgerline.plans.ingest import stage_feeds
 from ledgerline.plans.tables import (
     BUENOS_AIRES_TABLE,
+    CORRECTIONS_TABLE,
+    DAILY_RATES_TABLE,
     LIMA_TABLE,
     RATES_TABLE,
     SANTIAGO_TABLE,
@@ -37,7 +38,7 @@ from ledgerline.plans.tables import (
     FeedTables,
     read_table,
 )
-from ledgerline.schemas import ERRORS_DIR, QUARANTINE_DIR, SANTIAGO_FIELDS, STAGING_DIR, STAGING_COLUMNS
+from ledgerline.schemas import ERRORS_DIR, GOLD_COLUMNS, QUARANTINE_DIR, SANTIAGO_FIELDS, STAGING_DIR, STAGING_COLUMNS
 from ledgerline.session import new_run_dir
 from ledgerline.sources.feeds import require_well_formed
 from ledgerline.sources.layers import read_layer, read_partition, read_staging_day, replace_days, replace_partition
@@ -189,7 +190,27 @@ def curate_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recurate every day of the staging history at once, writing gold and dead letters for
     every day; returns every day's gold with ``proc_date``."""
     root = new_run_dir(spark, "recurate")
-    return _curate_all_days(spark, root, _rates(spark, tables_dir), staged=_staged(spark, tables_dir))
+    return curation.curate_all_days(spark, root, _rates(spark, tables_dir), staged=_staged(spark, tables_dir))
+
+
+def curate_at_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurate every staged day with each sale at the exchange rate of its own day."""
+    root = new_run_dir(spark, "recurate-daily-rates")
+    return curation.curate_at_daily_rates(spark, root, read_table(spark, tables_dir, DAILY_RATES_TABLE), _staged(spark, tables_dir))
+
+
+def curate_with_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurate every staged day with the branches' corrections applied."""
+    root = new_run_dir(spark, "recurate-corrected")
+    corrections = read_table(spark, tables_dir, CORRECTIONS_TABLE)
+    return curation.curate_with_corrections(spark, root, _rates(spark, tables_dir), corrections, _staged(spark, tables_dir))
+
+
+def gold_with_lasting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurate every staged day so that each sale without an id keeps a gold row of its own."""
+    root = new_run_dir(spark, "recurate-lasting-ids")
+    gold = curation.curate_with_lasting_ids(spark, root, _rates(spark, tables_dir), _staged(spark, tables_dir))
+    return gold.select("id_venta", *GOLD_COLUMNS, "proc_date")
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,13 +230,18 @@ def usd_lost_without_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue_reports.dead_letter_replay(_staged(spark, tables_dir), read_table(spark, tables_dir, "correcciones"))
+    return revenue_reports.dead_letter_replay(_staged(spark, tables_dir), read_table(spark, tables_dir, CORRECTIONS_TABLE))
 
 
 def usd_by_currency_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_reports.usd_by_currency_day(_staged(spark, tables_dir), _rates(spark, tables_dir))
 
 
+def restated_revenue_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each staged day changed the sales and the revenue of earlier purchase dates."""
+    return revenue_reports.restated_revenue_by_date(_gold(spark, tables_dir))
+
+
 def top_sales_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_reports.top_sales_usd(_gold(spark, tables_dir))
 
@@ -233,9 +259,19 @@ def non_finite_gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every day's gold into the current table keyed by id, later days winning;
-    returns the new snapshot of that table."""
-    return merge_into_current(spark, new_run_dir(spark, "current-gold"), _gold(spark, tables_dir))
+    """The current table keyed by id, later days winning, from the history of all days' gold."""
+    return gold_history.current_sales(gold_history.merge_days(spark, new_run_dir(spark, "current-gold"), _gold(spark, tables_dir)))
+
+
+def gold_history_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every sale: a history stored up to the last day but one, into which the last
+    day is then merged."""
+    root = new_run_dir(spark, "gold-history")
+    last = F.lit(_staged(spark, tables_dir).agg(F.max("proc_date")).first()[0])
+    for days in (F.col("proc_date") < last, F.col("proc_date") == last):
+        gold = gold_reports.gold_of_all_days(_staged(spark, tables_dir).where(days), _rates(spark, tables_dir))
+        history = gold_history.merge_days(spark, root, gold)
+    return history.drop("seen_on")
 
 
 # Feeds, staging and daily runs ---------------------------------------------------------------

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import convert_usd
+from ledgerline.functions.clock import calendar_date
 from ledgerline.functions.text import stringify
+from ledgerline.operators.asof import join_in_force
 from ledgerline.operators.contract import AMOUNT_COL, VALIDATED_STAGING_SQL, annotate_contract
 from ledgerline.operators.joins import broadcast_if_bounded
 from ledgerline.schemas import STAGING_COLUMNS
@@ -121,6 +123,18 @@ def price_in_usd(rows: DataFrame, rates) -> DataFrame:
     ).drop("codigo_moneda", "factor_usd", "n_factors")
 
 
+def price_at_daily_rates(rows: DataFrame, daily_rates: DataFrame, day: Column) -> DataFrame:
+    """Add ``monto_usd`` at the rate of ``moneda_origen`` in force on ``day``, and ``fecha_tasa``, the
+    day since when it was in force. Later rates never count; a row before the first rate fails."""
+    rates = daily_rates.groupBy("codigo_moneda", "vigente_desde").agg(
+        F.min("factor_usd").alias("factor_usd"), F.count_distinct("factor_usd").alias("n_factors")
+    )
+    rates = rates.withColumn("_since", calendar_date("vigente_desde")).where("_since IS NOT NULL")
+    joined = join_in_force(rows, rates, F.col("moneda_origen"), day, "codigo_moneda", "_since")
+    usd = _usd(F.col(AMOUNT_COL), F.col("factor_usd"), F.col("n_factors"), F.col("moneda_origen"))
+    return joined.select(*rows.columns, usd.alias("monto_usd"), F.col("vigente_desde").alias("fecha_tasa"))
+
+
 def gold_projection(priced: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The four curated columns (plus ``keep``): the date is published as ``fecha_compras``."""
     return priced.select(

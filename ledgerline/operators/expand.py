@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 EXPAND_CHUNK = 100_000
 
 
-def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Repeat each row ``count_col`` times (the column itself is dropped).
+def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK, number: str | None = None) -> DataFrame:
+    """Repeat each row ``count_col`` times (the column itself is dropped). ``number`` names a column
+    that numbers the repeats of each row from 1.
 
     A row with a huge count (a group of identical copies may hold a large share of all
     rows) is first cut into chunks of at most ``chunk`` rows; the chunk descriptors are
@@ -24,4 +25,6 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> D
     ).withColumn("_size", F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * F.lit(chunk)))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunks.repartition(parts, F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
-    return spread.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_i")).drop("_i")
+    repeats = spread.select(*cols, "_chunk", F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_i"))
+    numbers = [(F.col("_chunk") * F.lit(chunk) + F.col("_i")).alias(number)] if number else []
+    return repeats.select(*cols, *numbers)

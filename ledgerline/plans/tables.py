@@ -20,6 +20,8 @@ BUENOS_AIRES_TABLE = "buenos_aires_jsonl"
 LIMA_TABLE = "lima_parquet"
 RATES_TABLE = "tipo_cambio"
 STAGING_HISTORY_TABLE = "psa_history"
+DAILY_RATES_TABLE = "tipo_cambio_diario"
+CORRECTIONS_TABLE = "correcciones"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

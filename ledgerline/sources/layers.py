@@ -71,19 +71,20 @@ def replace_partition(df: DataFrame, root: str, layer: str, day: str) -> str:
     return path
 
 
-def replace_days(df: DataFrame, root: str, layer: str) -> str:
-    """Write a multi-day frame (with ``proc_date``) into a layer in one job.
+def replace_days(df: DataFrame, root: str, layer: str, extra: tuple[str, ...] = ()) -> str:
+    """Write a multi-day frame (with ``proc_date``) into a layer in one job, with the layer's columns
+    and those named in ``extra``.
 
     Only the days present in ``df`` are replaced, and they are swapped in when the job
     commits, so a failing job leaves every day as it was.
     """
     path = layer_dir(root, layer)
-    cols = [f.name for f in LAYER_SCHEMAS[layer].fields] + ["proc_date"]
-    # Range-partition by day and a deterministic row hash: each task writes few days (few
-    # files per day), and a day larger than a task is spread over several tasks.
-    ranged = df.select(*cols).repartitionByRange(F.col("proc_date"), F.xxhash64(*[F.col(c) for c in cols]))
+    cols = [f.name for f in LAYER_SCHEMAS[layer].fields] + [*extra, "proc_date"]
+    # Each task writes few days (few files per day); adaptive execution splits a day larger than a
+    # task over several tasks by the sizes it sees, without a pass over the input to sample it.
+    balanced = df.select(*cols).hint("rebalance", "proc_date")
     (
-        _writer(ranged, layer)
+        _writer(balanced, layer)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("proc_date")
         .save(path)
@@ -96,9 +97,9 @@ def read_partition(spark: SparkSession, root: str, layer: str, day: str) -> Data
     return spark.read.schema(LAYER_SCHEMAS[layer]).format(LAYER_FORMATS[layer]).load(partition_dir(root, layer, day))
 
 
-def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
-    """Every day of a layer, with ``proc_date`` as text."""
-    schema = T.StructType(LAYER_SCHEMAS[layer].fields + [T.StructField("proc_date", T.StringType(), True)])
+def read_layer(spark: SparkSession, root: str, layer: str, extra: tuple[T.StructField, ...] = ()) -> DataFrame:
+    """Every day of a layer, with ``proc_date`` as text, and ``extra`` columns written with it."""
+    schema = T.StructType([*LAYER_SCHEMAS[layer].fields, *extra, T.StructField("proc_date", T.StringType(), True)])
     return spark.read.schema(schema).format(LAYER_FORMATS[layer]).load(layer_dir(root, layer))
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from ledgerline.session import build_session
 
-TABLES = ("santiago_csv", "buenos_aires_jsonl", "lima_parquet", "tipo_cambio", "psa_history")
+TABLES = ("santiago_csv", "buenos_aires_jsonl", "lima_parquet", "tipo_cambio", "tipo_cambio_diario", "correcciones", "psa_history")
 
 
 def data_root() -> str:

@@ -170,20 +170,20 @@ def test_ingest_writes_only_its_partition(spark, sf001):
     assert os.listdir(os.path.join(root, STAGING_DIR)) == [f"proc_date={DAY}"]
 
 
-def test_current_table_merge_is_order_free_and_repeatable(spark, sf001):
+def test_history_merge_is_order_free_and_repeatable(spark, sf001):
     import random
 
-    from ledgerline.plans.current_table import merge_into_current, read_current, snapshot_versions
+    from ledgerline.plans.gold_history import merge_days, read_history, snapshot_versions
     from ledgerline.plans.gold_reports import gold_of_all_days
 
     gold = gold_of_all_days(spark.read.parquet(f"{sf001}/psa_history.parquet"), spark.read.parquet(f"{sf001}/tipo_cambio.parquet"))
     days = sorted(r.proc_date for r in gold.select("proc_date").distinct().collect())
     random.Random(7).shuffle(days)
-    root = new_run_dir(spark, "test-current")
+    root = new_run_dir(spark, "test-history")
     for day in days[:5] + days[:1] + days[5:]:
-        merge_into_current(spark, root, gold.filter(F.col("proc_date") == day))
+        merge_days(spark, root, gold.filter(F.col("proc_date") == day))
     assert len(snapshot_versions(spark, root)) == len(days) + 1
-    assert_same_rows(rows_of_spark(read_current(spark, root)), rows_of_spark(jobs.gold_latest_by_id(spark, sf001)), label="merged")
+    assert_same_rows(rows_of_spark(read_history(spark, root).drop("seen_on")), rows_of_spark(jobs.gold_history_by_id(spark, sf001)), label="merged")
 
 
 def test_recuration_of_all_days_writes_nothing_when_it_fails(spark, sf001):
