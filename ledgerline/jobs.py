@@ -20,8 +20,7 @@ from ledgerline.operators.contract import validate_contract as _validate
 from ledgerline.operators.curate import GOLD_OF_ALL_DAYS_SQL as _GOLD
 from ledgerline.operators.curate import VALID_ROWS_SQL as _VALID
 from ledgerline.operators.curate import curate, dead_letters
-from ledgerline.plans import feed_reports, gold_reports, revenue_reports, staging_reports
-from ledgerline.plans import curation, gold_history
+from ledgerline.plans import curation, day_summaries, feed_reports, gold_history, gold_reports, revenue_reports, sale_checks, staging_reports
 from ledgerline.plans.curation import curate_day
 from ledgerline.plans.daily import backfill_daily_loads as _backfill
 from ledgerline.plans.daily import daily_load as _daily_load
@@ -242,6 +241,34 @@ def restated_revenue_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_reports.restated_revenue_by_date(_gold(spark, tables_dir))
 
 
+def out_of_scale_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_checks.out_of_scale_amounts(_staged(spark, tables_dir), _rates(spark, tables_dir))
+
+
+def same_sale_other_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_checks.same_sale_other_id(gold_latest_by_id(spark, tables_dir))
+
+
+def trace_sale(spark: SparkSession, tables_dir: str, ident: str | None = None) -> DataFrame:
+    """What became of every staged row, or only of those of the sale ``ident``."""
+    return sale_checks.trace_sale(_staged(spark, tables_dir), _rates(spark, tables_dir), ident)
+
+
+def id_overlap_between_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that pairs of staged days share, from id sketches stored per day and currency."""
+    path = f"{new_run_dir(spark, 'id-sketches')}/ids"
+    day_summaries.store_id_sketches(_staged(spark, tables_dir), path)
+    return day_summaries.id_overlap(spark, path)
+
+
+def usd_quantiles_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile per city for every period, from sketches stored per day and city."""
+    path = f"{new_run_dir(spark, 'usd-sketches')}/usd"
+    days = _staged(spark, tables_dir).select("proc_date").distinct()
+    day_summaries.store_usd_sketches(days, _gold(spark, tables_dir), path)
+    return day_summaries.usd_quantiles(spark, path)
+
+
 def top_sales_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_reports.top_sales_usd(_gold(spark, tables_dir))
 
@@ -386,6 +413,11 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.profile_columns(lima, ["transaction_id", "city", "local_value", "sales_date"])
 
 
+def profile_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = _feeds(spark, tables_dir)
+    return feed_reports.profile_all_feeds(feeds.santiago, feeds.buenos_aires, feeds.lima)
+
+
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.profile_numeric(read_table(spark, tables_dir, LIMA_TABLE), "local_value", by=("proc_date",))
 

@@ -18,8 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.compression.codec": "snappy",
-    # Streaming state (one entry per day and id in curation) kept in RocksDB off the JVM
-    # heap, checkpointed as change logs.
+    # Streaming state kept in RocksDB off the JVM heap, checkpointed as change logs.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }

@@ -51,8 +51,10 @@ def partition_dir(root: str, layer: str, day: str) -> str:
 def _writer(df: DataFrame, layer: str):
     w = df.write.mode("overwrite").format(LAYER_FORMATS[layer])
     if LAYER_FORMATS[layer] == "json":
-        w = w.option("ignoreNullFields", False).option("encoding", "UTF-8")
-    return w
+        return w.option("ignoreNullFields", False).option("encoding", "UTF-8")
+    # A filter on one sale id then skips the row groups that don't hold it. Filters are as large as a
+    # row group's ids need.
+    return w.option("parquet.bloom.filter.enabled#id_transaccion", True).option("parquet.bloom.filter.adaptive.enabled", True)
 
 
 def replace_partition(df: DataFrame, root: str, layer: str, day: str) -> str:

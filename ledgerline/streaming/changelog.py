@@ -1,9 +1,10 @@
-"""Idempotent per-batch change logs for stateful streaming outputs, with compaction.
+"""Idempotent per-batch change logs for streaming outputs, with compaction.
 
-A streaming aggregation in ``update`` mode emits, per micro-batch, the keys whose value
-changed. Each batch's updates are written to ``path/batch_id=N`` by overwriting that
-folder, so a batch replayed after a restart replaces its own output instead of adding a
-copy. The current table is, per key, the row of the latest batch that touched it.
+Each micro-batch writes what it has to say about its keys to ``path/batch_id=N`` by
+overwriting that folder, so a batch replayed after a restart replaces its own output instead
+of adding a copy. The current table has one row per key: that of the latest batch
+(:func:`latest`), for aggregations that emit changed totals, or the smallest
+(:func:`smallest`), for batches that each know only their own rows.
 
 To keep reads cheap on a long-running stream, :func:`compact` folds every logged batch
 up to some id into a snapshot ``path/_snapshots/upto=N`` (a new folder, never an
@@ -13,9 +14,9 @@ which partition pruning on ``batch_id`` selects without listing the rest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,14 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def latest(values: Sequence[str]) -> Column:
+    return F.max(F.struct("batch_id", *values))
+
+
+def smallest(values: Sequence[str]) -> Column:
+    return F.min(F.struct(*values, "batch_id"))
+
+
 def _list(spark: SparkSession, pattern: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -49,8 +58,8 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
 
 
-def current_table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key: the latest snapshot plus the batches logged after it, reduced
+def current_table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], pick: Callable = latest) -> DataFrame:
+    """One row per key: the latest snapshot plus the batches logged after it, reduced
     with one aggregation (partial per task)."""
     full = _with_batch(schema)
     upto = _latest_snapshot(spark, path)
@@ -63,11 +72,10 @@ def current_table(spark: SparkSession, path: str, schema: T.StructType, keys: Se
             spark.read.schema(full).parquet(f"{path.rstrip('/')}/{_SNAPSHOTS}/{_UPTO}{upto}")
         )
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max(F.struct("batch_id", *values)).alias("_l")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
+    return log.groupBy(*keys).agg(pick(values).alias("_l")).select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], pick: Callable = latest) -> int | None:
     """Fold all logged batches into a new snapshot; returns the last batch id it covers."""
     names = _list(spark, f"{path.rstrip('/')}/batch_id=*")
     ids = [int(n.split("=", 1)[1]) for n in names if n.split("=", 1)[1].isdigit()]
@@ -85,8 +93,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence
         )
     log = log.filter(F.col("batch_id") <= F.lit(upto))
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max(F.struct("batch_id", *values)).alias("_l")
-    folded = log.groupBy(*keys).agg(latest).select(
+    folded = log.groupBy(*keys).agg(pick(values).alias("_l")).select(
         *keys, *[F.col(f"_l.{v}").alias(v) for v in values], F.col("_l.batch_id").alias("batch_id")
     )
     folded.select(*full.fieldNames()).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{_SNAPSHOTS}/{_UPTO}{upto}")

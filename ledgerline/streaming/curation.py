@@ -1,10 +1,10 @@
 """Continuous curation and running rejection counts over a stream of staged rows.
 
-Gold keeps one valid row per (day, id): a streaming aggregation whose state holds, per
-key, the smallest row by the pinned survivor order. A better row arriving later replaces
-the one shown before, so once every row has arrived gold equals the batch curation of
-every day. Each micro-batch's updated keys are priced against the static rate table and
-logged idempotently by batch id. Dead letters are appended through a file sink.
+Gold keeps one valid row per (day, id): the smallest by the pinned survivor order. Every
+micro-batch logs the smallest of its own rows per key, priced against the static rate table,
+and reading takes the smallest over all batches. So rows may arrive in any order, however
+late, and once all have arrived gold equals the batch curation of every day; no state grows
+with the number of keys. Dead letters are appended through a file sink.
 
 Rejection counts are a streaming count per (day, reason) in update mode; counts only grow.
 """
@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.contract import annotate_contract
-from ledgerline.operators.curate import gold_projection, keep_first_per_id, price_in_usd, valid_rows
-from ledgerline.schemas import ERRORS_DIR, GOLD_SCHEMA_WITH_DAY, STAGING_COLUMNS, STAGING_SCHEMA_WITH_DAY
+from ledgerline.operators.curate import SURVIVOR_ORDER, gold_projection, keep_first_per_id, price_in_usd, valid_rows
+from ledgerline.schemas import ERRORS_DIR, STAGING_COLUMNS, STAGING_SCHEMA_WITH_DAY
 from ledgerline.sources.layers import layer_dir
-from ledgerline.streaming.changelog import compact, current_table, write_batch
+from ledgerline.streaming.changelog import compact, current_table, smallest, write_batch
 from pyspark.sql import types as T
 
 GOLD_CHANGES = "gold_changes"
 REJECTION_COUNT_CHANGES = "rejection_count_changes"
+GOLD_KEYS = ("proc_date", "id_transaccion")
+SURVIVOR_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in (*GOLD_KEYS, *SURVIVOR_ORDER[:-1])]
+    + [T.StructField(c, T.DoubleType(), True) for c in (SURVIVOR_ORDER[-1], "monto_usd")]
+)
 REJECTION_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("proc_date", T.StringType(), True),
@@ -53,18 +58,17 @@ def start_curation_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start the gold (stateful) and dead-letter (append) queries."""
+    """Start the gold and dead-letter queries, both without state."""
     ck = checkpoint_root.rstrip("/")
     annotated = annotate_contract(staged.select(*STAGING_COLUMNS, "proc_date"))
-    survivors = keep_first_per_id(valid_rows(annotated, keep=("proc_date",)), by=("proc_date",))
     changes = f"{root.rstrip('/')}/{GOLD_CHANGES}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        priced = gold_projection(price_in_usd(batch, rates), keep=("proc_date",))
+        priced = price_in_usd(keep_first_per_id(batch, by=("proc_date",)), rates)
         write_batch(priced.withColumn("batch_id", F.lit(batch_id).cast("bigint")), changes, batch_id)
 
     gold_q = _trigger(
-        survivors.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{ck}/gold"),
+        valid_rows(annotated, keep=("proc_date",)).writeStream.foreachBatch(publish).option("checkpointLocation", f"{ck}/gold"),
         available_now,
         processing_time,
     ).start()
@@ -85,8 +89,8 @@ def start_curation_stream(
 
 def current_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold as the curation stream has published it so far: one row per (day, id)."""
-    cols = ["id_transaccion", "ciudad", "monto_usd", "fecha_compras", "proc_date"]
-    return current_table(spark, f"{root.rstrip('/')}/{GOLD_CHANGES}", GOLD_SCHEMA_WITH_DAY, ["proc_date", "id_transaccion"]).select(*cols)
+    rows = current_table(spark, f"{root.rstrip('/')}/{GOLD_CHANGES}", SURVIVOR_SCHEMA, GOLD_KEYS, smallest)
+    return gold_projection(rows, keep=("proc_date",))
 
 
 def start_rejection_count_stream(
@@ -122,7 +126,7 @@ def current_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_gold(spark: SparkSession, root: str) -> int | None:
     """Fold the gold change log into a snapshot, so later reads only add newer batches."""
-    return compact(spark, f"{root.rstrip('/')}/{GOLD_CHANGES}", GOLD_SCHEMA_WITH_DAY, ["proc_date", "id_transaccion"])
+    return compact(spark, f"{root.rstrip('/')}/{GOLD_CHANGES}", SURVIVOR_SCHEMA, GOLD_KEYS, smallest)
 
 
 def compact_rejection_counts(spark: SparkSession, root: str) -> int | None:
