@@ -18,8 +18,9 @@ TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 800}
 PART = "struct<kind:string,text:string,ref:string,units:double>"
 TURN = "struct<turn:bigint,role:string,parts:array<" + PART + ">>"
 
-# Control strings all begin with "<|", so breaking those two characters up disarms them all.
-_ESCAPES = (("\\", "\\b"), ("<|", "\\c"), ("\n", "\\n"))
+# Control strings all begin with "<", so a text without that character holds none, and none can arise
+# where two parts meet.
+_ESCAPES = (("\\", "\\b"), ("<", "\\c"), ("\n", "\\n"))
 
 
 def escape(text: Column, *, line: bool = False) -> Column:

@@ -32,7 +32,7 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, repeats counted."""
     mix = mix_sources(read_table(spark, tables_dir, "documents"))
-    return mix.withColumn("taken", F.col("size") * F.col("copies"))
+    return mix.select(*(c for c in mix.columns if c != "copies"), (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,9 +53,10 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return docs.select(
         "doc_id",
-        *map(count, KINDS),
+        *map(count, KINDS[:-1]),
         F.sha2(listed(F.filter("found", lambda s: s["kind"] != "password")), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        count(KINDS[-1]),
     )
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Mapping
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -27,15 +29,16 @@ _VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ASSIGN = re.compile(r"(?ai:password|passwd|secret|token|api_?key)" + _VALUE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-# Words that announce a credential, with values that may hold any visible character.
+# Words that announce a credential, with values that may hold any visible character. They may end a
+# longer name, as in DB_PASSWORD or authToken.
 _CONTEXT = re.compile(
-    r"(?ai:\b(?:password|passwd|passphrase|passcode|pass|pwd|secret|token|credentials?|auth|api_?key|access_?key|private_?key))"
+    r"(?ai:(?:password|passwd|passphrase|passcode|pass|pwd|secret|token|credentials?|auth|api_?key|access_?key|private_?key))"
     r"""["']?\x20*[:=]\x20*(?:"([^"\n]{6,}+)"|'([^'\n]{6,}+)'|([^\s"',;]{6,}+))"""
 )
 
 # The same values for Spark's regular expressions, short ones included.
 _CREDENTIAL_VALUE = (
-    r"(?i)\b(?:password|passwd|passphrase|passcode|pass|pwd|secret|token|credentials?|auth|api_?key|access_?key|private_?key)"
+    r"(?i)(?:password|passwd|passphrase|passcode|pass|pwd|secret|token|credentials?|auth|api_?key|access_?key|private_?key)"
     r"""["']?\x20*[:=]\x20*(?:"[^"\n]*+"|'[^'\n]*+'|[^\s"',;]++)"""
 )
 
@@ -75,9 +78,12 @@ def find_secrets(text: str, words: Mapping[str, float] | None = None) -> list[tu
         assigned = [m.span() for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
         found += [("assign", *span) for span in assigned]
         known = sorted((start, end) for _, start, end in found)
+        starts = [start for start, _ in known]
+        reached = [0, *accumulate((end for _, end in known), max)]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a <= start and end <= b for a, b in known) and cost(text[start:end]) >= HARD_TO_GUESS:
+            covered = reached[bisect_right(starts, start)] >= end
+            if not covered and cost(text[start:end]) >= HARD_TO_GUESS:
                 found.append(("password", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

@@ -25,6 +25,8 @@ BLOCK_ROWS = 2_000
 LEAF_ROWS = 250
 # Vectors that the principal axes are taken from. They steer the order, not the result.
 SAMPLE_ROWS = 10_000
+# What rounding can add to a distance between grid positions.
+ROUNDING = 1e-7
 
 
 def principal_axes(vectors: DataFrame, axes: int = AXES) -> np.ndarray:
@@ -43,6 +45,12 @@ def _dot(a: Column, axis: np.ndarray) -> Column:
     return F.aggregate(F.zip_with(a, F.array(*map(F.lit, axis.tolist())), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
 
 
+def _beside(along: Column) -> Column:
+    """Length of the part of a unit vector that its principal axes leave out. Lengths of two vectors'
+    parts never differ by more than the parts are apart, so it serves as one more axis."""
+    return F.sqrt(F.greatest(F.lit(0.0), 1.0 - F.aggregate(along, F.lit(0.0), lambda s, x: s + x * x)))
+
+
 def _too_far(a: np.ndarray, b: np.ndarray, reach: float) -> bool:
     """Whether the bounding boxes of two groups of grid positions are more than ``reach`` apart."""
     gap = np.maximum(0, np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0)))
@@ -109,7 +117,7 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     different length never link. Equal vectors are compared once and counted as often as they occur.
     Other columns are ignored.
     """
-    reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9
+    reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + ROUNDING
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     largest = F.array_max(F.transform("vector", F.abs))
@@ -126,10 +134,12 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     units = written(units, "units")
     distinct = units.groupBy("label", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     axes = principal_axes(units)
-    place = F.array(*(_dot(F.col("unit"), axis) for axis in axes)) if len(axes) else F.array(F.lit(0.0))
+    along = F.array(*(_dot(F.col("unit"), axis) for axis in axes)) if len(axes) else F.array(F.lit(0.0))
     cells = F.transform("place", lambda x: F.floor(x / reach))
     ordered = (
-        distinct.withColumn("place", place)
+        distinct.withColumn("along", along)
+        .withColumn("place", F.concat("along", F.array(_beside(F.col("along")))))
+        .drop("along")
         .withColumn("cells", cells)
         .withColumn("label_size", F.size("unit"))
         .repartitionByRange("label", "label_size", "cells", "id")
@@ -139,7 +149,7 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     ordered = written(ordered.withColumn("block", F.floor(F.col("turn") / BLOCK_ROWS)), "ordered")
     # A block that spans two labels counts as one block of each.
     key = ["label", "label_size", "block"]
-    spans = [F.struct(F.min(F.get("place", F.lit(k))).alias("low"), F.max(F.get("place", F.lit(k))).alias("high")) for k in range(max(1, len(axes)))]
+    spans = [F.struct(F.min(F.get("place", F.lit(k))).alias("low"), F.max(F.get("place", F.lit(k))).alias("high")) for k in range(max(1, len(axes)) + 1)]
     boxes = written(ordered.groupBy(*key).agg(F.array(*spans).alias("box")), "boxes")
     column = lambda s: F.explode(F.sequence(F.floor((s["low"] - reach) / (4 * reach)), F.floor(s["high"] / (4 * reach))))
     first, second = boxes.alias("a"), boxes.alias("b")
