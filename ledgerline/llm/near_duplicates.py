@@ -28,6 +28,10 @@ FINE_BAND_ROWS = 10
 # Of a sketch's 768 bits, 691 agree on average at similarity 0.8, with a deviation of 8.
 SKETCH_WORDS = 12
 BIT_DEVIATIONS = 6
+# Bits that tell whether an even or odd number of a text's shingles fall on them, in 64-bit words. Two
+# texts never differ in more bits than shingles, so the bound that this sets loses no pair. It is sharp
+# for texts up to some hundred words, and the sketch above takes over for long ones.
+PARITY_WORDS = 16
 # Rounds with new hubs before all remaining members of different components are compared, and
 # the members of a bucket that one task compares with as many others.
 HUB_ROUNDS = 2
@@ -91,7 +95,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int):
 
 
 def _fine_buckets(batches: Iterator[pa.RecordBatch], rows: int = 256):
-    """(id, shingles) to (id, size, sketch, buckets) with longer bands."""
+    """(id, shingles) to (id, size, sketch, parity, buckets) with longer bands."""
     for whole in batches:
         for first in range(0, whole.num_rows, rows):
             batch = whole.slice(first, rows)
@@ -102,14 +106,18 @@ def _fine_buckets(batches: Iterator[pa.RecordBatch], rows: int = 256):
             bits = (mix64(signature[:, : 64 * SKETCH_WORDS]) & np.uint64(1)).astype(np.uint8)
             sketch = np.packbits(bits, axis=1).view(np.int64)
             keys = _band_keys(signature, FINE_BANDS, FINE_BAND_ROWS).view(np.int64)
+            width = 64 * PARITY_WORDS
+            fallen = np.bincount(row * width + (mix64(element) % np.uint64(width)).astype(np.int64), minlength=len(sets) * width)
+            parity = np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.FixedSizeListArray.from_arrays(sketch.ravel(), SKETCH_WORDS).cast(pa.list_(pa.int64())),
+                    pa.FixedSizeListArray.from_arrays(parity, PARITY_WORDS).cast(pa.list_(pa.int64())),
                     pa.FixedSizeListArray.from_arrays(keys.ravel(), FINE_BANDS).cast(pa.list_(pa.int64())),
                 ],
-                ["id", "size", "sketch", "buckets"],
+                ["id", "size", "sketch", "parity", "buckets"],
             )
 
 
@@ -145,7 +153,7 @@ def _open_texts(members: DataFrame, joined: DataFrame, sets: DataFrame) -> DataF
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     ids = placed.join(mixed.where("least < most"), "bucket").select("id").distinct()
-    buckets = ids.join(sets, "id").mapInArrow(_fine_buckets, "id long, size long, sketch array<bigint>, buckets array<bigint>")
+    buckets = ids.join(sets, "id").mapInArrow(_fine_buckets, "id long, size long, sketch array<bigint>, parity array<bigint>, buckets array<bigint>")
     return written(buckets, "fine")
 
 
@@ -153,7 +161,7 @@ def _mixed_buckets(fine: DataFrame, joined: DataFrame) -> DataFrame:
     """Members of the buckets that hold several components, with the bucket's largest one
     (``main``), its number of members ``n`` and how many of them are ``outside`` the largest."""
     placed = fine.join(joined, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-    spread = placed.select("id", "component", "size", "sketch", F.explode("buckets").alias("bucket"))
+    spread = placed.select("id", "component", "size", "sketch", "parity", F.explode("buckets").alias("bucket"))
     shares = spread.groupBy("bucket", "component").agg(F.count("*").alias("k"))
     main = shares.groupBy("bucket").agg(
         F.max_by("component", F.struct("k", "component")).alias("main"),
@@ -168,11 +176,13 @@ def _may_be_similar(threshold: float) -> Column:
     sketches rule out that they are similar."""
     bits, agree = 64 * SKETCH_WORDS, (1 + threshold) / 2
     least_bits = bits * agree - BIT_DEVIATIONS * (bits * agree * (1 - agree)) ** 0.5
-    differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
+    differing = lambda name, n: sum(F.bit_count(F.col(f"a.{name}")[i].bitwiseXOR(F.col(f"b.{name}")[i])) for i in range(n))
+    shingles_apart = (1 - threshold) / (1 + threshold) * (F.col("a.size") + F.col("b.size"))
     return (
         (F.col("a.component") != F.col("b.component"))
         & (F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size"))
-        & (differing <= bits - least_bits)
+        & (differing("parity", PARITY_WORDS) <= shingles_apart + 1e-6)
+        & (differing("sketch", SKETCH_WORDS) <= bits - least_bits)
     )
 
 
@@ -183,7 +193,7 @@ def _distinct_pairs(met: DataFrame) -> DataFrame:
 def _hub_pairs(mixed: DataFrame, threshold: float, turn: int) -> DataFrame:
     """In each bucket, one text outside the largest component, drawn anew for every bucket and
     turn, with all members of other components: about as many pairs as members."""
-    drawn = F.struct(F.xxhash64("bucket", "id", F.lit(turn)).alias("turn"), "id", "component", "size", "sketch")
+    drawn = F.struct(F.xxhash64("bucket", "id", F.lit(turn)).alias("turn"), "id", "component", "size", "sketch", "parity")
     hubs = mixed.where("component <> main").groupBy("bucket").agg(F.min(drawn).alias("hub")).select("bucket", "hub.*")
     return _distinct_pairs(hubs.alias("a").join(mixed.alias("b"), "bucket").where(_may_be_similar(threshold)))
 
