@@ -11,10 +11,11 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 2_000
+# Text that is encoded before its tokens leave the Python process.
+SLICE_BYTES = 1 << 20
 
 
 class ByteBpe:
@@ -41,7 +44,7 @@ class ByteBpe:
             return cls(file.read())
 
     def __reduce__(self):
-        return type(self), (self.ranks, self.pattern)
+        return _one_per_process, (self.ranks, self.pattern)
 
     @functools.cached_property
     def tokens(self) -> dict[bytes, int]:
@@ -59,6 +62,12 @@ class ByteBpe:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+@functools.lru_cache(maxsize=2)
+def _one_per_process(ranks: bytes, pattern: str) -> ByteBpe:
+    """Tasks that run in one Python process share a vocabulary instead of building it again."""
+    return ByteBpe(ranks, pattern)
+
+
 def _lists(ids: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
@@ -86,19 +95,20 @@ def decode(tokens: Column, bpe: ByteBpe) -> Column:
     return joined(tokens)
 
 
-def _round_trip(text: Column, bpe: ByteBpe) -> Column:
-    """Token ids of a text and the bytes they decode to, in one pass over the texts."""
-
-    @F.arrow_udf("struct<tokens:array<int>,decoded:binary>")
-    def both(texts: pa.Array) -> pa.Array:
-        ids, decoded = [], []
-        for text in texts:
-            found = bpe.encoding.encode_ordinary(text.as_py() or "")
-            ids.append(np.array(found, np.int32))
-            decoded.append(bpe.join(found))
-        return pa.StructArray.from_arrays([_lists(ids), pa.array(decoded, pa.binary())], ["tokens", "decoded"])
-
-    return both(text)
+def _round_trip(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
+    """(id, text) to (id, tokens, decoded), about SLICE_BYTES of text at a time."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        for first, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+            ids, decoded = [], []
+            for text in batch.column(1).slice(first, end - first):
+                found = bpe.encoding.encode_ordinary(text.as_py() or "")
+                ids.append(np.array(found, np.int32))
+                decoded.append(bpe.join(found))
+            columns = [batch.column(0).slice(first, end - first), _lists(ids), pa.array(decoded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "tokens", "decoded"])
 
 
 def _boundaries(pattern: str) -> Column:
@@ -119,17 +129,18 @@ def _boundaries(pattern: str) -> Column:
 def _encode_long(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """(id, text) to (id, tokens) for long texts, chunk by chunk."""
     starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(CHUNK_CHARS))
-    chunks = docs.select("id", "text", F.explode(starts).alias("start")).repartition("id", "start")
-    chunk = F.substr("text", F.col("start") + 1, F.lit(CHUNK_CHARS + OVERLAP_CHARS))
-    bounds = chunks.select("id", "start", _boundaries(bpe.pattern)(chunk, F.col("start")).alias("bounds"))
+    chunk = lambda start: F.struct(start.alias("start"), F.substr("text", start + 1, F.lit(CHUNK_CHARS + OVERLAP_CHARS)).alias("chunk"))
+    # Only the chunks move, each to a task of its own, not the text they come from.
+    chunks = docs.select("id", F.inline(F.transform(starts, chunk))).repartition("id", "start")
+    bounds = chunks.select("id", "start", _boundaries(bpe.pattern)(F.col("chunk"), F.col("start")).alias("bounds"))
     both = F.array_intersect("bounds", F.lag("bounds").over(Window.partitionBy("id").orderBy("start")))
     # Where two chunks never fall into step, within a very long word, the text is not cut.
     cuts = bounds.select("id", F.array_min(both).alias("cut")).groupBy("id").agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
-    pieces = docs.join(cuts, "id").select(
-        "id", "text", F.length("text").alias("n"), "cuts", F.posexplode(F.concat(F.array(F.lit(0)), "cuts")).alias("place", "begin")
+    ends = F.concat("cuts", F.array(F.length("text")))
+    piece = lambda end, place: F.substr("text", F.element_at("begins", place + 1) + 1, end - F.element_at("begins", place + 1))
+    pieces = docs.join(cuts, "id").withColumn("begins", F.concat(F.array(F.lit(0)), "cuts")).select(
+        "id", F.posexplode(F.transform(ends, piece)).alias("place", "piece")
     )
-    end = F.coalesce(F.get("cuts", F.col("place")), F.col("n"))
-    pieces = pieces.select("id", "place", F.substr("text", F.col("begin") + 1, end - F.col("begin")).alias("piece"))
     tokens = pieces.repartition("id", "place").select("id", "place", encode(F.col("piece"), bpe).alias("tokens"))
     listed = F.array_sort(F.collect_list(F.struct("place", "tokens")))
     return tokens.groupBy("id").agg(F.flatten(F.transform(listed, lambda x: x["tokens"])).alias("tokens"))
@@ -148,5 +159,6 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text
     long = written(texts.where(is_long), "long-texts")
     encoded = long.select("id").join(_encode_long(long.dropDuplicates(["id"]), bpe), "id")
     encoded = encoded.select("id", "tokens", decode(F.col("tokens"), bpe))
-    short = texts.where(~is_long).select("id", _round_trip(F.col("text"), bpe).alias("both"))
-    return short.select("id", "both.tokens", "both.decoded").union(encoded).withColumnRenamed("id", id_col)
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, tokens array<int>, decoded binary"
+    short = texts.where(~is_long).mapInArrow(functools.partial(_round_trip, bpe=bpe), schema)
+    return short.union(encoded).withColumnRenamed("id", id_col)
