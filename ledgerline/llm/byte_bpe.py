@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.memory import release_memory
 from ledgerline.llm.tables import written
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -109,6 +110,7 @@ def _round_trip(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.
                 decoded.append(bpe.join(found))
             columns = [batch.column(0).slice(first, end - first), _lists(ids), pa.array(decoded, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "tokens", "decoded"])
+    release_memory()
 
 
 def _boundaries(pattern: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.dart_minhash import dart_signatures
 from ledgerline.llm.hashing import distinct_in_rows, mix64, shingle_hashes, word_slices
+from ledgerline.llm.memory import release_memory
 from ledgerline.llm.tables import written
 from ledgerline.operators.joins import broadcast_if_bounded
 
@@ -80,6 +81,7 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, band_rows
                 ],
                 ["id", "content", "buckets"],
             )
+    release_memory()
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int):
@@ -119,6 +121,7 @@ def _fine_buckets(batches: Iterator[pa.RecordBatch], rows: int = 256):
                 ],
                 ["id", "size", "sketch", "parity", "buckets"],
             )
+    release_memory()
 
 
 def _check(batches: Iterator[pa.RecordBatch], threshold: float):
