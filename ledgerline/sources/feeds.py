@@ -239,22 +239,31 @@ def santiago_from_csv_reader(raw: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def read_santiago_files(spark: SparkSession, path: str) -> DataFrame:
-    """Santiago CSV landing files, parsed like :func:`parse_santiago_lines`.
+def blank_santiago_lines(lines: DataFrame, keep=()) -> DataFrame:
+    """Blank lines of Santiago files read as text, in the shape of :func:`parse_santiago_lines`.
 
-    Spark's CSV reader drops line 1 of each file (the header) and keeps the raw text of
-    any line whose field count is not four; that text decides whether it is short.
+    The CSV reader skips blank lines, so this second, text-only scan brings them back as the
+    short lines they are, in batch reads and in streams. One scan cannot serve both: a text scan
+    does not know which line of a file is its header.
     """
-    raw = santiago_csv_reader(spark.read.schema(SANTIAGO_FILE_SCHEMA)).csv(path)
-    # The CSV reader skips blank lines; a text scan brings them back as the short lines they are.
-    blank = spark.read.text(path).where(trim_blanks("value") == "").select(
+    return lines.where(trim_blanks("value") == "").select(
+        *keep,
         _file_name().alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         *[F.lit("").alias(f) for f in SANTIAGO_FIELDS],
         F.col("value").alias("line"),
         F.lit(PROBLEM_TOO_FEW_FIELDS).alias("problem"),
     )
-    return santiago_from_csv_reader(raw).unionByName(blank)
+
+
+def read_santiago_files(spark: SparkSession, path: str) -> DataFrame:
+    """Santiago CSV landing files, parsed like :func:`parse_santiago_lines`.
+
+    Spark's CSV reader drops line 1 of each file (the header) and keeps the raw text of
+    any line whose field count is not four; that text decides whether it is short.
+    """
+    raw = santiago_csv_reader(spark.read.schema(SANTIAGO_FILE_SCHEMA)).csv(path)
+    return santiago_from_csv_reader(raw).unionByName(blank_santiago_lines(spark.read.text(path)))
 
 
 def read_buenos_aires_files(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from ledgerline.operators.harmonize import harmonize_buenos_aires, harmonize_lim
 from ledgerline.schemas import LIMA_TABLE_SCHEMA, LINE_TABLE_SCHEMA, QUARANTINE_DIR, STAGING_DIR
 from ledgerline.sources.feeds import (
     SANTIAGO_FILE_SCHEMA,
+    blank_santiago_lines,
     parse_buenos_aires_lines,
     parse_santiago_lines,
     santiago_csv_reader,
@@ -64,14 +65,15 @@ def staged_and_quarantined(santiago: DataFrame, buenos_aires: DataFrame, lima: D
 
 def read_landing_streams(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None):
     """File streams over ``landing_root/proc_date=D/``: the Santiago CSV files (header
-    dropped by the reader), the Buenos Aires JSON Lines files and the Lima Parquet files,
+    dropped by the reader, blank lines kept as broken ones), the Buenos Aires JSON Lines files and the Lima Parquet files,
     parsed, each row carrying the ``proc_date`` of its folder."""
     def reader(schema: str, pattern: str):
         r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
         return r.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else r
 
     santiago_raw = santiago_csv_reader(reader(f"{SANTIAGO_FILE_SCHEMA}, proc_date STRING", "ventas_santiago*.csv")).csv(landing_root)
-    santiago = santiago_from_csv_reader(santiago_raw, keep=("proc_date",))
+    blank = blank_santiago_lines(reader("value STRING, proc_date STRING", "ventas_santiago*.csv").text(landing_root), keep=("proc_date",))
+    santiago = santiago_from_csv_reader(santiago_raw, keep=("proc_date",)).unionByName(blank)
     lines = reader("value STRING, proc_date STRING", "ventas_buenos_aires*.json").text(landing_root)
     buenos_aires = parse_buenos_aires_lines(
         lines.select("proc_date", F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))

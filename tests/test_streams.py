@@ -122,12 +122,14 @@ def test_landing_stream_picks_up_new_days_once(spark):
     ck = f"{root}/_checkpoints"
     land("2026-06-10", "S-1,Santiago,10,2026-06-10\n", '{"tx_id": "B-1", "sucursal": "Buenos Aires", "total": 5, "timestamp": "t"}\n')
     _run(start_landing_stream(spark, landing, root, ck))
-    land("2026-06-11", "S-2,Santiago,20\nS-3,Lima,30,2026-06-11\n", '{"tx_id": "B-2", "total": true, "sucursal": null, "timestamp": "t"}\n')
+    land("2026-06-11", "S-2,Santiago,20\n\nS-3,Lima,30,2026-06-11\n", '{"tx_id": "B-2", "total": true, "sucursal": null, "timestamp": "t"}\n')
     _run(start_landing_stream(spark, landing, root, ck))
     staged = sorted((r.proc_date, r.id_transaccion, r.monto_original, r.moneda_origen) for r in read_layer(spark, root, STAGING_DIR).collect())
     assert staged == [
         ("2026-06-10", "B-1", "5", "ARS"), ("2026-06-10", "L-2026-06-10", "10000000.0", "PEN"), ("2026-06-10", "S-1", "10", "CLP"),
         ("2026-06-11", "B-2", "True", "ARS"), ("2026-06-11", "L-2026-06-11", "10000000.0", "PEN"), ("2026-06-11", "S-3", "30", "CLP"),
     ]
-    quarantined = [(r.proc_date, r.feed, r.line, r.problem) for r in read_layer(spark, root, "quarantine").collect()]
-    assert quarantined == [("2026-06-11", "santiago", "S-2,Santiago,20", "too_few_fields")]
+    quarantined = sorted((r.proc_date, r.feed, r.line, r.problem) for r in read_layer(spark, root, "quarantine").collect())
+    assert quarantined == [
+        ("2026-06-11", "santiago", "", "too_few_fields"), ("2026-06-11", "santiago", "S-2,Santiago,20", "too_few_fields"),
+    ]
