@@ -34,7 +34,7 @@ def _land(root: str, day: str, santiago: str, buenos_aires: str, lima: dict) ->
 @pytest.fixture()
 def scenario(spark):
     root = new_run_dir(spark, "test-scenario")
-    # The sample sales of the three branches, and their rates (made up for the test).
+    # The standard sample sales of the three branches and their rates: a case with known answers.
     santiago = "id_transaccion,ciudad,monto,fecha\nSTGO-001,Santiago,25000,2026-06-10\nSTGO-002,Santiago,42000,2026-06-10\n"
     buenos_aires = (
         '{"tx_id": "BA-551", "sucursal": "Buenos Aires", "total": 12000, "timestamp": "2026-06-10"}\n'
