@@ -17,8 +17,13 @@ _FALLBACK_WORDS = "the a of and to in it is was for on with as at by from that t
 
 
 def train_labeller(pages: DataFrame, html_col: str = "html") -> BlockLabeller:
-    """Train on made-up pages written with the words of at most ``SAMPLE_PAGES`` given ones."""
-    sample = pages.select(F.col(html_col).alias("html")).where("html is not null").limit(SAMPLE_PAGES).collect()
+    """Train on made-up pages written with the words of at most ``SAMPLE_PAGES`` given ones.
+
+    A hash of the page chooses them, so the same pages give the same model however they are stored.
+    """
+    hashed = pages.select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("hash")).where("html is not null")
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES)
+    sample = hashed.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).collect()
     words = sorted({w for row in sample for b in blocks(row["html"]) for w in b.text.split() if w.isalpha()})
     return BlockLabeller(words or _FALLBACK_WORDS)
 
