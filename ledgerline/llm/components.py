@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import written
@@ -17,6 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     of the longest path. A node with very many neighbours is only ever aggregated (a minimum,
     with a partial step in every task) and joined, never gathered.
     """
+
+    def with_least(pairs: DataFrame, least: Column) -> DataFrame:
+        # The join is on an aggregate, not on the grouping column: both sides are then dealt out for
+        # the join alone, and Spark may split a node with very many neighbours over several tasks.
+        centres = pairs.groupBy("a").agg(F.max("a").alias("centre"), least.alias("least")).select("centre", "least")
+        return pairs.join(centres, F.col("a") == F.col("centre")).drop("centre")
+
     stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     stars, seen = written(stars, "links"), None
     while True:
@@ -27,10 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         seen = mark
         both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
+        large = with_least(both, F.least(F.max("a"), F.min("b"))).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = with_least(large, F.min("b"))
         stars = written(
             small.select("a", F.col("least").alias("b"))
             .union(small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
