@@ -43,7 +43,7 @@ def _rows_of_turns(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     # Half of a SHA-256 digest tells turns apart.
     turn_id = F.left(F.sha2(F.concat(F.length(role), F.lit(" "), role, text), 256), F.lit(32)).alias("turn_id")
     words = F.regexp_count(text, F.lit(_WORD)).cast("long").alias("words")
-    slim = numbered(turns.select("conv_id", "turn", role.alias("role"), text.alias("text")), "conv_id", ["turn", "role", "text"], turn_id, words)
+    slim = numbered(turns.select("conv_id", "turn", role.alias("role"), text.alias("text")), ["conv_id"], ["turn", "role", "text"], turn_id, words)
     a, b = _mark(F.col("turn_id"), F.col("position"))
     slot = F.pmod(F.col("position") - 1, F.lit(COLUMNS))
     rows = slim.groupBy("conv_id", F.floor((F.col("position") - 1) / COLUMNS).alias("row")).agg(

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.ordering import numbered
 from ledgerline.llm.tables import written
 
 BEST = 5
@@ -139,16 +140,16 @@ def top_products(queries: DataFrame, vectors: DataFrame, id_col: str = "vec_id",
     read = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("vector is not null").withColumn("length", length)
     size = F.size("vector").alias("size")
 
-    def in_blocks(rows: DataFrame, by: Column, n: int, label: str) -> DataFrame:
-        placed = rows.repartitionByRange(size, by, "id").sortWithinPartitions(size, by, "id")
-        return written(placed.select("*", size, F.floor(F.monotonically_increasing_id() / n).alias(label)), label)
+    def in_blocks(rows: DataFrame, longest_first: str, n: int, label: str) -> DataFrame:
+        placed = numbered(rows.select("*", size, (-F.col(longest_first)).alias("turn")), ["size"], ["turn", "id"], *rows.columns)
+        return placed.withColumn(label, F.floor((F.col("position") - 1) / n)).drop("position")
 
-    candidates = in_blocks(read(vectors), F.desc("length"), BUCKET_ROWS, "bucket")
+    candidates = in_blocks(read(vectors), "length", BUCKET_ROWS, "bucket")
     first = [(r.id, r.vector) for r in candidates.orderBy(F.desc("length"), "id").limit(FIRST_ROWS).select("id", "vector").collect()]
     asked = read(queries).dropDuplicates(["id"]).withColumn("least", _first_thresholds(first, k)(F.col("id"), F.col("vector")))
     # How long a vector must be for a product that counts.
     needed = F.when((F.col("least") > 0) & (F.col("length") > 0), F.col("least") / F.col("length") * (1 - 1e-9)).otherwise(0.0)
-    asked = in_blocks(asked.withColumn("needed", needed), F.desc("needed"), QUERY_ROWS, "block")
+    asked = in_blocks(asked.withColumn("needed", needed), "needed", QUERY_ROWS, "block")
     buckets = candidates.groupBy("size", "bucket").agg(F.max("length").alias("longest"))
     blocks = asked.groupBy("size", "block").agg(F.min("needed").alias("needed"))
     pairs = written(blocks.join(buckets, "size").where("longest >= needed").select("size", "block", "bucket"), "pairs")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.ordering import numbered
 from ledgerline.llm.tables import written
 
 MIN_COSINE = 0.98
@@ -79,7 +80,7 @@ def _halves(part: slice) -> tuple[slice, ...]:
 def _compare(rows: pd.DataFrame, cosine: float, reach: float) -> pd.DataFrame:
     """Links between two blocks (or within one): how many each vector has there, and one link per
     vector to the first vector of its group, which keeps groups together."""
-    rows = rows.sort_values(["block", "turn"], kind="stable")
+    rows = rows.sort_values(["block", "position"], kind="stable")
     unit = np.frombuffer(b"".join(rows["packed"]), np.float64).reshape(len(rows), -1)
     place = np.array(rows["place"].tolist())
     copies, ids = rows["copies"].to_numpy(), rows["id"].to_numpy()
@@ -136,19 +137,16 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     axes = principal_axes(units)
     along = F.array(*(_dot(F.col("unit"), axis) for axis in axes)) if len(axes) else F.array(F.lit(0.0))
     cells = F.transform("place", lambda x: F.floor(x / reach))
-    ordered = (
+    # Labels' vectors in the order of their cells, cut into blocks of even size.
+    key = ["label", "label_size", "block"]
+    placed = (
         distinct.withColumn("along", along)
         .withColumn("place", F.concat("along", F.array(_beside(F.col("along")))))
-        .drop("along")
         .withColumn("cells", cells)
         .withColumn("label_size", F.size("unit"))
-        .repartitionByRange("label", "label_size", "cells", "id")
-        .sortWithinPartitions("label", "label_size", "cells", "id")
-        .withColumn("turn", F.monotonically_increasing_id())
     )
-    ordered = written(ordered.withColumn("block", F.floor(F.col("turn") / BLOCK_ROWS)), "ordered")
-    # A block that spans two labels counts as one block of each.
-    key = ["label", "label_size", "block"]
+    placed = numbered(placed, key[:2], ["cells", "id"], "id", "unit", "copies", "place")
+    ordered = placed.withColumn("block", F.floor((F.col("position") - 1) / BLOCK_ROWS))
     spans = [F.struct(F.min(F.get("place", F.lit(k))).alias("low"), F.max(F.get("place", F.lit(k))).alias("high")) for k in range(max(1, len(axes)) + 1)]
     boxes = written(ordered.groupBy(*key).agg(F.array(*spans).alias("box")), "boxes")
     column = lambda s: F.explode(F.sequence(F.floor((s["low"] - reach) / (4 * reach)), F.floor(s["high"] / (4 * reach))))
@@ -179,7 +177,7 @@ def _packed(ordered: DataFrame) -> DataFrame:
 
         return pa.array([np.asarray(x.values.to_numpy(zero_copy_only=False), np.float64).tobytes() for x in lists], pa.binary())
 
-    return ordered.select("label", "label_size", "block", "turn", "id", "copies", "place", packed(F.col("unit")).alias("packed"))
+    return ordered.select("label", "label_size", "block", "position", "id", "copies", "place", packed(F.col("unit")).alias("packed"))
 
 
 def _per_row(rows: DataFrame, units: DataFrame, distinct: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
