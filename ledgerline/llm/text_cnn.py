@@ -33,7 +33,23 @@ class TextCnn:
         self.filters = [rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.bias = np.zeros(len(WIDTHS) * FILTERS, np.float32)
         self.weights = np.full(len(WIDTHS) * FILTERS, 0.1, np.float32)
-        self.offset = 0.0
+        self.offset = np.zeros(1, np.float32)
+        # Sums of squared gradients, which scale the steps of each parameter.
+        self.squares = [np.full_like(p, 1e-3) for p in self._parameters()]
+
+    def _parameters(self) -> list[np.ndarray]:
+        return [self.vectors, self.bias, self.weights, self.offset, *self.filters]
+
+    def state(self) -> np.ndarray:
+        """All that training changes, as one array."""
+        return np.concatenate([a.ravel() for a in (*self._parameters(), *self.squares)])
+
+    def move(self, change: np.ndarray) -> None:
+        """Add to everything that training changes, in the order of ``state``."""
+        at = 0
+        for a in (*self._parameters(), *self.squares):
+            a += change[at : at + a.size].reshape(a.shape)
+            at += a.size
 
     def _embed(self, buckets: np.ndarray) -> np.ndarray:
         total = self.vectors[buckets[:, 0]]
@@ -63,25 +79,25 @@ class TextCnn:
         pooled = self._pool(self._respond(self._embed(buckets), row), row, n_rows)
         return np.maximum(pooled + self.bias, 0) @ self.weights + self.offset
 
-    def start_from_odds(self, texts: list[np.ndarray], labels: np.ndarray, prior: float = 4.0) -> None:
-        """Give each bucket's first dimension the log-odds of label 1 among texts that hold it."""
-        seen = np.zeros((2, 1 << BUCKET_BITS))
-        for buckets, label in zip(texts, labels, strict=True):
-            seen[int(label), np.unique(buckets)] += 1
-        share = np.array([[np.mean(labels == 0)], [np.mean(labels == 1)]])
-        rate = (seen + prior * share) / (len(labels) * share)
+    def start_from_odds(self, seen: np.ndarray, totals: np.ndarray, prior: float = 4.0) -> None:
+        """Give each bucket's first dimension the log-odds of label 1 among texts that hold it.
+
+        ``seen`` counts the texts of label 0 and 1 that hold each bucket, ``totals`` all texts of each.
+        """
+        share = totals[:, None] / totals.sum()
+        rate = (seen + prior * share) / totals[:, None]
         self.vectors[:, 0] = np.log(rate[1] / rate[0]) / (1 + len(PREFIXES))
         for f in self.filters:
             f[:, 0] = np.abs(f[:, 0])
+        self.offset[:] = np.log(totals[1] / totals[0])
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, *, passes: int, batch: int = 32, rate: float = 0.03, seed: int = 0):
+    def fit(
+        self, texts: list[np.ndarray], labels: np.ndarray, *, label_weights: np.ndarray, passes: int, batch: int = 32, rate: float = 0.03, seed: int = 0
+    ) -> None:
         """Train on texts given as arrays of buckets, by gradient steps scaled per parameter."""
         rng = np.random.default_rng(seed)
-        self.start_from_odds(texts, labels)
-        self.offset = float(np.log(np.mean(labels) / (1 - np.mean(labels))))
-        balance = np.where(labels == 1, 0.5 / np.mean(labels), 0.5 / np.mean(1 - labels))
-        sums = {k: np.full_like(v, 1e-3) for k, v in (("vectors", self.vectors), ("bias", self.bias), ("weights", self.weights))}
-        filter_sums, offset_sum = [np.full_like(f, 1e-3) for f in self.filters], 1e-3
+        balance = label_weights[labels]
+        vector_squares, bias_squares, weight_squares, offset_squares, *filter_squares = self.squares
         for _ in range(passes):
             for chosen in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // batch)):
                 buckets = np.concatenate([texts[i] for i in chosen])
@@ -111,16 +127,17 @@ class TextCnn:
                         np.add.at(gradient[j].T, c, s[:, None] * embedded[at])
                         touched.append(buckets[at])
                         pulls.append(np.repeat((s[:, None] * f[j].T[c])[:, None], buckets.shape[1], axis=1))
-                    filter_sums[k] += gradient**2
-                    f -= rate * gradient / np.sqrt(filter_sums[k])
+                    filter_squares[k] += gradient**2
+                    f -= rate * gradient / np.sqrt(filter_squares[k])
                 rows, place = np.unique(np.concatenate(touched).ravel(), return_inverse=True)
                 pull = np.zeros((len(rows), DIMENSIONS), np.float32)
                 np.add.at(pull, place, np.concatenate(pulls).reshape(-1, DIMENSIONS))
-                sums["vectors"][rows] += pull**2
-                self.vectors[rows] -= rate * pull / np.sqrt(sums["vectors"][rows])
-                for name, gradient in (("weights", error @ active), ("bias", back.sum(axis=0))):
-                    sums[name] += gradient**2
-                    getattr(self, name)[...] -= rate * gradient / np.sqrt(sums[name])
-                offset_sum += float(error.sum()) ** 2
-                self.offset -= rate * float(error.sum()) / offset_sum**0.5
-        return self
+                vector_squares[rows] += pull**2
+                self.vectors[rows] -= rate * pull / np.sqrt(vector_squares[rows])
+                for values, squares, gradient in (
+                    (self.weights, weight_squares, error @ active),
+                    (self.bias, bias_squares, back.sum(axis=0)),
+                    (self.offset, offset_squares, error.sum()),
+                ):
+                    squares += gradient**2
+                    values -= rate * gradient / np.sqrt(squares)

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.memory import release_memory
+from ledgerline.llm.near_duplicates import BROADCAST_IDS
+from ledgerline.llm.tables import written
 from ledgerline.llm.text_cnn import BUCKET_BITS, TextCnn, features
+from ledgerline.operators.joins import broadcast_if_bounded
 
-# Labelled rows to train on at most: toxic ones, and others.
-MAX_TOXIC, MAX_CLEAN = 2_000, 4_000
 # One labelled row in so many is kept from training to set the thresholds.
 CALIBRATION_SHARE = 5
 MIN_TO_CALIBRATE = 5
+# Every round trains on all rows, about so many in a task, and ends with the mean of the tasks' networks.
+ROUNDS = 3
+TASK_TEXTS = 16_000
+# Thresholds are multiples of 1 / CELLS_PER_UNIT, from -MAX_LOGIT to MAX_LOGIT.
+CELLS_PER_UNIT, MAX_LOGIT = 100, 50
+# Numbers that are added up in one go.
+BLOCK = 16_384
 
 # Frequent short words that tell a text's language.
 FUNCTION_WORDS = {
@@ -35,26 +44,13 @@ class ToxicityModel:
     few labelled texts, use the threshold of all.
     """
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray):
+    def __init__(self, network: TextCnn | None, constant: float = 0.5):
         self.word_language = np.zeros(1 << BUCKET_BITS, np.int8)
         for _, _, buckets, row in features(pa.array(FUNCTION_WORDS.values(), pa.string())):
             self.word_language[buckets[:, 0]] = row + 1
         self.thresholds = np.zeros(len(FUNCTION_WORDS) + 1)
-        self.network: TextCnn | None = None
-        self.constant = float((labels.sum() + 1) / (len(labels) + 4))
-        if min((labels == 0).sum(), (labels == 1).sum()) == 0:
-            return
-        split, languages = [], []
-        for first, end, buckets, row in features(texts):
-            split += np.split(buckets, np.searchsorted(row, np.arange(1, end - first)))
-            languages.append(self._language(buckets, row, end - first))
-        held = np.arange(len(labels)) % CALIBRATION_SHARE == 0
-        if len(np.unique(labels[~held])) < 2:
-            held[:] = False
-        train = np.flatnonzero(~held)
-        passes = int(np.clip(24_000 // len(train), 4, 12))
-        self.network = TextCnn().fit([split[i] for i in train], labels[train].astype(np.float32), passes=passes)
-        self._calibrate([split[i] for i in np.flatnonzero(held)], labels[held], np.concatenate(languages)[held])
+        self.network = network
+        self.constant = constant
 
     def _language(self, buckets: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
         votes = np.bincount(
@@ -63,23 +59,26 @@ class ToxicityModel:
         votes[:, 0] = 0
         return votes.argmax(axis=1)
 
-    def _calibrate(self, texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray) -> None:
-        if not len(texts):
-            return
-        # A few texts at a time, so that the responses of all filters stay small.
-        parts = [texts[i : i + 32] for i in range(0, len(texts), 32)]
-        logits = np.concatenate([
-            self.network.logits(np.concatenate(part), np.repeat(np.arange(len(part)), [len(t) for t in part]), len(part))
-            for part in parts
-        ])
+    def count_logits(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """How many texts of each language and label have log-odds in each cell."""
+        counts = np.zeros((len(self.thresholds), 2, 2 * MAX_LOGIT * CELLS_PER_UNIT))
+        for first, end, buckets, row, labels in _labelled_features(batches):
+            cells = np.floor((self.network.logits(buckets, row, end - first) + MAX_LOGIT) * CELLS_PER_UNIT)
+            cells = np.clip(cells, 0, counts.shape[2] - 1).astype(np.int64)
+            np.add.at(counts, (self._language(buckets, row, end - first), labels, cells), 1)
+        return counts.ravel()
+
+    def calibrate(self, counts: np.ndarray) -> None:
+        """Set the thresholds that tell the labels apart best, from the counts of ``count_logits``."""
+        counts = counts.reshape(len(self.thresholds), 2, -1)
+        tried = np.arange(counts.shape[2] + 1) / CELLS_PER_UNIT - MAX_LOGIT
         for language in range(len(self.thresholds)):
-            own = languages == language if language else np.ones(len(labels), bool)
-            toxic, clean = logits[own & (labels == 1)], logits[own & (labels == 0)]
-            if min(len(toxic), len(clean)) < MIN_TO_CALIBRATE:
+            own = counts[language] if language else counts.sum(axis=0)
+            clean, toxic = np.pad(own.cumsum(axis=1), ((0, 0), (1, 0)))
+            if min(toxic[-1], clean[-1]) < MIN_TO_CALIBRATE:
                 self.thresholds[language] = self.thresholds[0]
                 continue
-            tried = np.unique(np.concatenate(([0.0], logits[own]))) + 1e-6
-            wrong = [np.mean(toxic < t) + np.mean(clean >= t) for t in tried]
+            wrong = toxic / toxic[-1] + 1 - clean / clean[-1]
             best = tried[np.isclose(wrong, min(wrong))]
             self.thresholds[language] = best[np.abs(best).argmin()]
 
@@ -100,28 +99,93 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def _labelled_features(batches: Iterator[pa.RecordBatch]):
+    """The features of rows ``(text, toxic)``, a slice at a time, with the labels of its texts."""
+    for batch in batches:
+        labels = batch["toxic"].to_numpy()
+        for first, end, buckets, row in features(batch["text"]):
+            yield first, end, buckets, row, labels[first:end]
+
+
+def _summed(rows: DataFrame, numbers: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum of the arrays that ``numbers`` makes of the rows of every task."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = numbers(batches).astype(np.float32)
+        parts = [made[i : i + BLOCK].tobytes() for i in range(0, len(made), BLOCK)]
+        task = np.full(len(parts), TaskContext.get().partitionId())
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(task, pa.int64()), pa.array(parts, pa.binary())], ["block", "task", "part"])
+        release_memory()
+
+    def add(table: pa.Table) -> pa.Table:
+        # In the order of tasks, so that rounding is the same each time.
+        total = sum(np.frombuffer(part.as_buffer(), np.float32).astype(np.float64) for part in table.sort_by("task")["part"])
+        return pa.table({"block": table["block"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+
+    parts = rows.mapInArrow(blocks, "block long, task long, part binary")
+    totals = parts.groupBy("block").applyInArrow(add, "block long, total binary").collect()
+    return np.concatenate([np.frombuffer(r.total, np.float64) for r in sorted(totals, key=lambda r: r.block)])
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """How many texts of each label hold each bucket."""
+    seen = np.zeros((2, 1 << BUCKET_BITS))
+    for _, _, buckets, row, labels in _labelled_features(batches):
+        held = np.unique((row[:, None].astype(np.int64) << BUCKET_BITS) | buckets)
+        np.add.at(seen, (labels[held >> BUCKET_BITS], held & ((1 << BUCKET_BITS) - 1)), 1)
+    return seen.ravel()
+
+
+def _trained(rows: DataFrame, totals: np.ndarray) -> TextCnn:
+    """A network trained on all rows ``(text, toxic)``, of which ``totals`` have label 0 and 1."""
+    network = TextCnn()
+    network.start_from_odds(_summed(rows, _count_buckets).reshape(2, -1), totals)
+    passes = int(np.clip(8_000 // totals.sum(), 1, 4))
+    label_weights = (totals.sum() / (2 * totals)).astype(np.float32)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        before, n_texts = network.state(), 0
+        for first, end, buckets, row, labels in _labelled_features(batches):
+            texts = np.split(buckets, np.searchsorted(row, np.arange(1, end - first)))
+            network.fit(texts, labels, label_weights=label_weights, passes=passes)
+            n_texts += end - first
+        # Each task counts by its number of texts.
+        return np.append((network.state() - before) * n_texts, n_texts)
+
+    for _ in range(ROUNDS):
+        *_, n_texts = change = _summed(rows.coalesce(ceil(totals.sum() / TASK_TEXTS)), learn)
+        network.move(change[:-1] / n_texts)
+    network.squares = []
+    return network
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the labelled documents that are not held out.
+    """Learn from all labelled documents that are not held out.
 
     ``docs`` has columns doc_id and text, ``labels`` doc_id and toxic (0 or 1; others are left out).
-    A sample of at most ``MAX_TOXIC`` toxic and ``MAX_CLEAN`` other rows, chosen by a hash of the id,
-    comes to the driver. Without rows of both labels, every text gets the same low or high score.
+    One in ``CALIBRATION_SHARE`` of these documents sets the thresholds, all others train the network.
+    Texts stay in Spark's tasks; only the network and counts of fixed size come to the driver. Without
+    rows of both labels, every text gets the same low or high score.
     """
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    rows = docs.select("doc_id", "text").join(broadcast_if_bounded(known, BROADCAST_IDS), "doc_id")
     order = F.xxhash64("doc_id")
-    chosen = known.where("toxic = 1").orderBy(order).limit(MAX_TOXIC)
-    chosen = chosen.union(known.where("toxic = 0").orderBy(order).limit(MAX_CLEAN))
-    model = _trained(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    rows = rows.withColumn("calibrates", F.pmod(order, F.lit(CALIBRATION_SHARE)) == 0)
+    rows = written(rows.repartition("doc_id").sortWithinPartitions(order, "text").select("text", "toxic", "calibrates"), "labelled")
+    counts = np.zeros((2, 2))
+    for r in rows.groupBy("calibrates", "toxic").count().collect():
+        counts[int(r.calibrates), r.toxic] = r["count"]
+    if not counts.sum(axis=0).all():
+        return ToxicityModel(None, float((counts[:, 1].sum() + 1) / (counts.sum() + 4)))
+    if not counts[0].all():
+        return ToxicityModel(_trained(rows.select("text", "toxic"), counts.sum(axis=0)))
+    model = ToxicityModel(_trained(rows.where("NOT calibrates").select("text", "toxic"), counts[0]))
+    model.calibrate(_summed(rows.where("calibrates").select("text", "toxic"), model.count_logits))
     release_memory()
     return model
 
 
-def _trained(sample: DataFrame) -> ToxicityModel:
-    rows = sample.toArrow().combine_chunks()
-    rows = rows.take(pc.sort_indices(rows, [("doc_id", "ascending")]))
-    return ToxicityModel(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
-
-
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The toxicity of a whole text, from 0 to 1; null counts as empty."""
 
