@@ -44,11 +44,11 @@ class TextCnn:
         """All that training changes, as one array."""
         return np.concatenate([a.ravel() for a in (*self._parameters(), *self.squares)])
 
-    def move(self, change: np.ndarray) -> None:
-        """Add to everything that training changes, in the order of ``state``."""
+    def load(self, state: np.ndarray) -> None:
+        """Take over what ``state`` gave."""
         at = 0
         for a in (*self._parameters(), *self.squares):
-            a += change[at : at + a.size].reshape(a.shape)
+            a[...] = state[at : at + a.size].reshape(a.shape)
             at += a.size
 
     def _embed(self, buckets: np.ndarray) -> np.ndarray:

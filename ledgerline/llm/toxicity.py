@@ -107,8 +107,16 @@ def _labelled_features(batches: Iterator[pa.RecordBatch]):
             yield first, end, buckets, row, labels[first:end]
 
 
-def _summed(rows: DataFrame, numbers: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """The sum of the arrays that ``numbers`` makes of the rows of every task."""
+def _summed(
+    rows: DataFrame,
+    numbers: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    finish: Callable[[int, np.ndarray], np.ndarray] = lambda start, sums: sums,
+    kind: type = np.float64,
+) -> np.ndarray:
+    """The sum of the arrays that ``numbers`` makes of the rows of every task.
+
+    Before a stretch of sums goes to the driver, ``finish`` gets it with its start.
+    """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = numbers(batches).astype(np.float32)
@@ -120,11 +128,13 @@ def _summed(rows: DataFrame, numbers: Callable[[Iterator[pa.RecordBatch]], np.nd
     def add(table: pa.Table) -> pa.Table:
         # In the order of tasks, so that rounding is the same each time.
         total = sum(np.frombuffer(part.as_buffer(), np.float32).astype(np.float64) for part in table.sort_by("task")["part"])
-        return pa.table({"block": table["block"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+        done = finish(table["block"][0].as_py() * BLOCK, total).astype(kind)
+        return pa.table({"block": table["block"][:1], "total": pa.array([done.tobytes()], pa.binary())})
 
     parts = rows.mapInArrow(blocks, "block long, task long, part binary")
-    totals = parts.groupBy("block").applyInArrow(add, "block long, total binary").collect()
-    return np.concatenate([np.frombuffer(r.total, np.float64) for r in sorted(totals, key=lambda r: r.block)])
+    totals = parts.groupBy("block").applyInArrow(add, "block long, total binary").toArrow()
+    in_order = sorted(zip(totals["block"].to_pylist(), totals["total"], strict=True), key=lambda b: b[0])
+    return np.concatenate([np.frombuffer(total.as_buffer(), kind) for _, total in in_order])
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -136,25 +146,37 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return seen.ravel()
 
 
-def _trained(rows: DataFrame, totals: np.ndarray) -> TextCnn:
-    """A network trained on all rows ``(text, toxic)``, of which ``totals`` have label 0 and 1."""
-    network = TextCnn()
-    network.start_from_odds(_summed(rows, _count_buckets).reshape(2, -1), totals)
-    passes = int(np.clip(8_000 // totals.sum(), 1, 4))
-    label_weights = (totals.sum() / (2 * totals)).astype(np.float32)
+def _train_round(network: TextCnn, rows: DataFrame, n_texts: int, label_weights: np.ndarray, passes: int) -> None:
+    """Train a copy of the network in every task, and move the network by the mean change of the copies."""
+    before = rows.sparkSession.sparkContext.broadcast(network.state())
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        before, n_texts = network.state(), 0
+        own, n_own = TextCnn(), 0
+        own.load(before.value)
         for first, end, buckets, row, labels in _labelled_features(batches):
             texts = np.split(buckets, np.searchsorted(row, np.arange(1, end - first)))
-            network.fit(texts, labels, label_weights=label_weights, passes=passes)
-            n_texts += end - first
+            own.fit(texts, labels, label_weights=label_weights, passes=passes)
+            n_own += end - first
         # Each task counts by its number of texts.
-        return np.append((network.state() - before) * n_texts, n_texts)
+        return (own.state() - before.value) * n_own
+
+    def moved(start: int, changes: np.ndarray) -> np.ndarray:
+        return before.value[start : start + len(changes)] + changes / n_texts
+
+    network.load(_summed(rows, learn, moved, np.float32))
+    # Otherwise the driver would keep the networks of all rounds until its next full garbage collection.
+    before.destroy()
 
+
+def _trained(rows: DataFrame, totals: np.ndarray) -> TextCnn:
+    """A network trained on all rows ``(text, toxic)``, of which ``totals`` have label 0 and 1."""
+    network = TextCnn()
+    network.start_from_odds(_summed(rows, _count_buckets).reshape(2, -1), totals)
+    passes = int(np.clip(8_000 // totals.sum(), 1, 4))
+    label_weights = (totals.sum() / (2 * totals)).astype(np.float32)
     for _ in range(ROUNDS):
-        *_, n_texts = change = _summed(rows.coalesce(ceil(totals.sum() / TASK_TEXTS)), learn)
-        network.move(change[:-1] / n_texts)
+        _train_round(network, rows.coalesce(ceil(totals.sum() / TASK_TEXTS)), int(totals.sum()), label_weights, passes)
+        release_memory()
     network.squares = []
     return network
 
