@@ -274,11 +274,17 @@ def near_duplicate_classes(
     )
     joined = written(connected_components(_similar(pairs, sets, threshold)), "joined")
     fine = _open_texts(members, joined, sets)
+    mixed = _mixed_buckets(fine, joined)
     for turn in range(HUB_ROUNDS + 1):
-        mixed = _mixed_buckets(fine, joined)
+        if mixed.isEmpty():
+            break
         rest = _hub_pairs(mixed, threshold, turn) if turn < HUB_ROUNDS else _all_pairs(mixed, threshold)
-        links = joined.toDF("a", "b").union(_similar(written(rest, "rest"), sets, threshold))
-        joined = written(connected_components(links), "joined")
+        found = written(_similar(written(rest, "rest"), sets, threshold), "found")
+        # Without new links, the components and the buckets that hold several stay as they are.
+        if not found.isEmpty():
+            joined = written(connected_components(joined.toDF("a", "b").union(found)), "joined")
+            if turn < HUB_ROUNDS:
+                mixed = _mixed_buckets(fine, joined)
     classes = folded.join(joined, F.col("rep") == F.col("node"), "left").select(
         "content", F.coalesce("component", "rep").alias("class_id")
     )
